@@ -123,3 +123,43 @@ def video_card_bus_width(raw: DataFrame) -> DataFrame:
         "site", "data_collect", F.col("link").alias("uri"), "title",
         *R.apply_rules(F.col("title"), R.VIDEO_CARD_EXTENDED_RULES),
     )
+
+
+def _union_columns():
+    """Every parsed column of the four tables with the product tables that have it."""
+    cols: dict = {}
+    for table in PRODUCT_TABLES:
+        for rule in table.rules:
+            cols.setdefault(rule.column, []).append((table, rule))
+    return cols
+
+
+def silver_rows_all(accepted: DataFrame) -> DataFrame:
+    """All four product tables in one pass over the accepted listings.
+
+    Each row carries its ``table_name`` and the union of the parsed columns; a column
+    a table lacks is NULL. Writing this one DataFrame partitioned by table, site and
+    day fills the whole silver zone with a single scan of the input and no shuffle.
+    """
+    category, title = F.col("category"), F.col("title")
+    parsed = []
+    for column, owners in _union_columns().items():
+        expr = None
+        for table, rule in owners:
+            branch = rule.apply(title)
+            expr = F.when(category == table.slug, branch) if expr is None else expr.when(category == table.slug, branch)
+        parsed.append(expr.alias(column))
+    table_name = None
+    for table in PRODUCT_TABLES:
+        table_name = (F.when if table_name is None else table_name.when)(category == table.slug, F.lit(table.silver_name))
+    return accepted.select(
+        table_name.alias("table_name"), "site", "data_collect",
+        F.when(category == MEMORY.slug, title).alias("memory_name"),
+        *parsed,
+        F.col("price").alias("value"), F.col("link").alias("uri"), "category",
+    )
+
+
+def table_columns(table: ProductTable) -> list:
+    """The silver columns of one product table, in order."""
+    return ["site", "data_collect", *table.parsed, *SILVER_TAIL]
