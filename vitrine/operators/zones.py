@@ -2,8 +2,10 @@
 
 Silver layout under a root folder, every dataset partitioned by site and day:
 
-* ``products/table_name=<table>/site=<site>/data_collect=<day>/`` - the four parsed
-  product tables (``placa_mae``, ``memoria_k``, ``processador_k``, ``placa_video_k``)
+* ``products/site=<site>/data_collect=<day>/`` - the four parsed product tables
+  (``placa_mae``, ``memoria_k``, ``processador_k``, ``placa_video_k``), told apart by
+  ``table_name``; files are sorted by it, so a read of one table skips the row
+  groups of the others, and a site-day costs one folder instead of four
 * ``dim_site``, ``dim_marca``, ``dim_categoria`` - the per-day dimensions
 * ``_quarantine`` - raw rows that reach no product table, with the reason
 * ``_manifest`` - rows written per site, day and table, written last
@@ -30,7 +32,12 @@ RAW_LISTING_SCHEMA = (
 )
 
 
-def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
+def _overwrite(df: DataFrame, path: str, *partitions: str, cluster: bool = False) -> None:
+    """Dynamic-overwrite write partitioned by ``partitions``. ``cluster`` first gathers
+    each partition's rows into one task, for the small per-day dimensions whose rows
+    would otherwise be scattered as tiny files by every task."""
+    if cluster:
+        df = df.repartition(*partitions)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -40,7 +47,7 @@ def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
 
 
 def read_product(spark: SparkSession, silver_root: str, table: silver.ProductTable) -> DataFrame:
-    """One silver product table, pruned to its partition and columns."""
+    """One silver product table, pruned to its rows and columns."""
     products = spark.read.parquet(f"{silver_root}/products")
     return products.where(F.col("table_name") == table.silver_name).select(*silver.table_columns(table))
 
@@ -58,28 +65,29 @@ def build_silver_zone(raw: DataFrame, silver_root: str) -> DataFrame:
     quarantined = clean.quarantine_raw_listings(raw).withColumn(
         "day", F.coalesce(F.regexp_extract("source_path", r"(\d{4}-\d{2}-\d{2})", 1), F.lit(""))
     )
-    _overwrite(quarantined, f"{silver_root}/_quarantine", "day")
+    _overwrite(quarantined, f"{silver_root}/_quarantine", "day", cluster=True)
 
     accepted = tagged.where(
         F.col("site").isNotNull() & F.col("day_text").isNotNull() & clean.is_product_category(F.col("category"))
     )
-    _overwrite(silver.silver_rows_all(accepted), f"{silver_root}/products", "table_name", "site", "data_collect")
+    products = silver.silver_rows_all(accepted).sortWithinPartitions("site", "data_collect", "table_name")
+    _overwrite(products, f"{silver_root}/products", "site", "data_collect")
 
     site_days_rows = tagged.where(F.col("site").isNotNull() & F.col("day_text").isNotNull())
     categories = site_days_rows.select("site", "data_collect", "category").distinct()
-    _overwrite(categories, f"{silver_root}/dim_categoria", "site", "data_collect")
+    _overwrite(categories, f"{silver_root}/dim_categoria", "site", "data_collect", cluster=True)
 
     written = spark.read.parquet(f"{silver_root}/products")
     brands = written.where(F.col("table_name").isin(*[t.silver_name for t in silver.PRODUCT_TABLES])).select(
         "site", "data_collect", "name_mark").distinct()
-    _overwrite(brands, f"{silver_root}/dim_marca", "site", "data_collect")
+    _overwrite(brands, f"{silver_root}/dim_marca", "site", "data_collect", cluster=True)
 
     site_days = spark.read.parquet(f"{silver_root}/dim_categoria").select("site", "data_collect").distinct()
     fixed_sites = F.array(*[F.struct(F.lit(s).alias("name"), F.lit(k).cast("bigint").alias("id_site"))
                             for s, k in SITE_KEYS.items()])
     dim_site = site_days.select("site", "data_collect", F.explode(fixed_sites).alias("d")).select(
         "site", "data_collect", F.col("d.name").alias("site_name"), F.col("d.id_site").alias("id_site"))
-    _overwrite(dim_site, f"{silver_root}/dim_site", "site", "data_collect")
+    _overwrite(dim_site, f"{silver_root}/dim_site", "site", "data_collect", cluster=True)
 
     counts = (
         written.groupBy("table_name", "site", "data_collect").agg(F.count(F.lit(1)).alias("row_count"))
@@ -90,7 +98,7 @@ def build_silver_zone(raw: DataFrame, silver_root: str) -> DataFrame:
     grid = this_run.select("site", "data_collect", F.explode(F.array(*[F.lit(t) for t in SILVER_TABLES])).alias("table_name"))
     manifest = grid.join(counts, ["table_name", "site", "data_collect"], "left").select(
         "site", "data_collect", "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
-    _overwrite(manifest, f"{silver_root}/_manifest", "site", "data_collect")
+    _overwrite(manifest, f"{silver_root}/_manifest", "site", "data_collect", cluster=True)
     return spark.read.parquet(f"{silver_root}/_manifest").join(
         this_run, ["site", "data_collect"], "left_semi"
     ).select("site", "data_collect", "table_name", "row_count")
