@@ -166,7 +166,7 @@ def load_dimensions(spark: SparkSession, database: str, silver_root: str) -> Non
 def load_facts(spark: SparkSession, database: str, silver_root: str) -> DataFrame:
     """Key and append the four fact tables; returns per fact table and day the rows
     appended and the rows dropped (no brand key, or a value the column types reject;
-    the latter are kept in ``<fact>_rejects``)."""
+    the latter are kept under ``_warehouse_rejects/<fact>`` in the silver root)."""
     db = database
     dim = spark.table(f"{db}.tb_dim_mark").select("id_mark", "name_mark")
     report = None
@@ -181,7 +181,7 @@ def load_facts(spark: SparkSession, database: str, silver_root: str) -> DataFram
             F.col("id_mark").alias("id_mark_fk"),
         )
         ok = _limits_ok(table)
-        joined.where(~ok).write.mode("append").parquet(f"{silver_root}/../warehouse_rejects/{table.fact_table}")
+        joined.where(~ok).write.mode("append").parquet(f"{silver_root}/_warehouse_rejects/{table.fact_table}")
         fitting = joined.where(ok)
         target = spark.table(f"{db}.{table.fact_table}")
         keyed = keys.assign_fact_keys(fitting, target, table.fact_key)
