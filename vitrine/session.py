@@ -10,19 +10,12 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or stage intermediate tables write below it, so the
-    data survives the loss of any executor. The folder must be set by whoever
-    builds the session; the library never invents a machine-local one.
+    Jobs that cut lineage or stage intermediate tables write below it, so the data survives
+    the loss of any executor. Where the setting is missing, a folder beside the tables of
+    ``spark.sql.warehouse.dir`` takes its place, since all executors reach these too.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir) before running this job"
-        )
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_staged").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
