@@ -7,7 +7,8 @@ Equal windows name equal anchors, so a window whose anchor occurs once is unique
 
 The rest goes into suffix arrays, one for each block of documents. Neighbours in it that
 share ``length`` bytes repeat within the block. The arrays are then merged across blocks:
-the windows of an anchor meet in one task, and each is searched in the sorted list of all.
+the distinct windows of an anchor meet in one task, which searches each in the sorted list
+of all.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from vitrine.llm import blocks as B
 from vitrine.llm.suffix_arrays import common_prefixes, suffix_array
-from vitrine.llm.text_arrays import U64, byte_hash, marked, mix, row_chunks, text_bytes
+from vitrine.llm.text_arrays import U64, byte_hash, marked, row_chunks, text_bytes
 
 _CHUNK = 1 << 20
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -113,28 +114,35 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, block_bytes: int =
     blocks = B.in_blocks(docs, n)
     reach = length - length // 2
 
-    def anchors(table: pa.Table, _):
+    def anchors(block: int, table: pa.Table, _) -> pa.Table:
         at, keys = _block_anchors(table, length)
         first, more = B.first_places(keys)
-        return keys[first], at[first], np.zeros(first.sum(), np.int8), at[more]
+        keys = keys[first]
+        return B.messages(block, n, keys, keys, at[first], np.zeros(len(keys), np.int8), at[more])
 
-    def windows(table: pa.Table, told: np.ndarray):
+    def windows(block: int, table: pa.Table, told: np.ndarray) -> pa.Table:
         data, offsets = text_bytes(table["text"])
-        told, nothing = np.unique(told).astype(np.int64), np.zeros(0, np.int64)
+        told = np.unique(told)
         at = np.flatnonzero(marked(told, reach, 1, len(data)) & (_room(offsets) >= length))
         if not len(at):
-            return nothing.astype(U64), nothing, nothing, nothing
+            return B.messages(block, n, at.astype(U64), at, at, at, at)
         repeats, first = _repeated_in_block(data, at, length)
-        spans = byte_hash(data)
-        keys = spans(told, told + length // 2)
         sent = at[first]
+        keys = byte_hash(data)(told, told + length // 2)
         own = _owner(sent, told, keys, reach)
-        # All windows of an anchor go to one bucket; what follows tells them apart there.
-        place = mix(keys[own] + (told[own] - sent).astype(U64)) & U64(0xFFFFFFFF)
-        return (keys[own] & U64(0xFFFFFFFF00000000)) | place, sent, spans(sent, sent + length), at[repeats]
-
-    def elsewhere(keys: np.ndarray, hashes: np.ndarray, _) -> np.ndarray:
-        return B.repeated(mix(keys) ^ hashes)
+        # Consecutive windows of an anchor are sent as the text they cover.
+        new = np.flatnonzero((np.diff(sent, prepend=-2) != 1) | (np.diff(own, prepend=-1) != 0))
+        sizes = np.diff(np.append(new, len(sent))) + length - 1
+        return B.messages(block, n, keys[own[new]], (data, sent[new]), sent[new], sizes, at[repeats])
+
+    def elsewhere(texts: bytes, places: np.ndarray, sizes: bytes, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes, data = np.frombuffer(sizes, np.int64), np.frombuffer(texts, np.uint8)
+        if not len(sizes):
+            return places, own
+        many = sizes - length + 1
+        hashes = byte_hash(data).windows(length)[B.spread(np.cumsum(sizes) - sizes, many)]
+        again = B.repeated(hashes)
+        return B.spread(places, many)[again], np.repeat(own, many)[again]
 
     def strip(_, table: pa.Table, told: pa.Table) -> pa.Table:
         table = B.ordered(table)
@@ -160,7 +168,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, block_bytes: int =
             }
         )
 
-    recurring = B.exchange(blocks, n, anchors, lambda keys, *_: B.repeated(keys), np.int8)
-    repeats = B.exchange(blocks, n, windows, elsewhere, U64, recurring)
+    recurring = B.exchange(blocks, anchors, B.recurring)
+    repeats = B.exchange(blocks, windows, elsewhere, recurring)
     result = B.both(blocks, repeats, strip, RESULT)
     return result if with_text else result.drop("kept")

@@ -80,29 +80,32 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
     n = B.count_blocks(docs, block_bytes)
     blocks = B.in_blocks(docs, n)
 
-    def anchors(table: pa.Table, _):
+    def anchors(block: int, table: pa.Table, _) -> pa.Table:
         _, _, _, first, words = _words(table)
         number, whole = _whole(first, anchor)
         at = np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[number % PERIOD] & whole)
-        keys = word_run_hash(words).windows(anchor)[at]
+        keys = word_run_hash(words)(at, at + anchor)
         is_first, more = B.first_places(keys)
-        return keys[is_first], at[is_first], np.zeros(is_first.sum(), np.int8), at[more]
+        keys = keys[is_first]
+        return B.messages(block, n, keys, keys, at[is_first], np.zeros(len(keys), np.int8), at[more])
 
-    def windows(table: pa.Table, told: np.ndarray):
+    def windows(block: int, table: pa.Table, told: np.ndarray) -> pa.Table:
         _, _, _, first, words = _words(table)
-        if not len(told):
-            return np.zeros(0, np.uint64), told, np.zeros(0, np.int64), told
         _, whole = _whole(first, window)
         at = np.flatnonzero(marked(told, PERIOD - 1, 1, len(words)) & whole)
-        keys = word_run_hash(words).windows(window)[at]
+        runs = word_run_hash(words)
+        keys = runs(at, at + window)
         is_first, _ = B.first_places(keys)
         ids = np.repeat(B.ids_of(table), np.diff(first))
-        return keys[is_first], at[is_first], ids[at[is_first]], at[~is_first]
+        keys = keys[is_first]
+        return B.messages(block, n, keys, keys, at[is_first], ids[at[is_first]], at[~is_first])
 
-    def later(keys: np.ndarray, ids: np.ndarray, block: np.ndarray) -> np.ndarray:
+    def later(keys: bytes, places: np.ndarray, ids: bytes, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, ids = np.frombuffer(keys, np.uint64), np.frombuffer(ids, np.int64)
         again = B.repeated(keys)
-        by = again[np.lexsort((block[again], ids[again], keys[again]))]
-        return np.sort(by[1:][keys[by][1:] == keys[by][:-1]])
+        by = again[np.lexsort((own[again], ids[again], keys[again]))]
+        chosen = np.sort(by[1:][keys[by][1:] == keys[by][:-1]])
+        return places[chosen], own[chosen]
 
     def strip(_, table: pa.Table, told: pa.Table) -> pa.Table:
         table = B.ordered(table)
@@ -120,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
             }
         )
 
-    recurring = B.exchange(blocks, n, anchors, lambda keys, *_: B.repeated(keys), np.int8)
-    repeats = B.exchange(blocks, n, windows, later, np.int64, recurring)
+    recurring = B.exchange(blocks, anchors, B.recurring)
+    repeats = B.exchange(blocks, windows, later, recurring)
     result = B.both(blocks, repeats, strip, RESULT)
     return result if with_text else result.drop("kept_text")
