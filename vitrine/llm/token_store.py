@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.text_arrays import byte_hash, row_chunks, text_bytes
 
-_CHUNK = 4 << 20
+_CHUNK, _BATCH = 2 << 20, 2048
 _STORED = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 
 class _Encoder:
     """A tokenizer that encodes each distinct word once, for as long as the words fit its store."""
 
-    def __init__(self, model: str, words_apart: bool, most_words: int = 2_000_000):
+    def __init__(self, model: str, words_apart: bool, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.words_apart, self.most_words = Tokenizer.from_str(model), words_apart, most_words
@@ -40,8 +40,13 @@ class _Encoder:
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(chain.from_iterable(ids), np.int32)
+        # The tokenizer's results take far more memory than their ids, so there are never many.
+        sizes, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for k in range(0, len(texts), _BATCH):
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts[k : k + _BATCH], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            found.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        return np.concatenate(sizes), np.concatenate(found)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids."""
