@@ -15,28 +15,78 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.text_arrays import byte_hash, row_chunks, text_bytes
+from vitrine.llm.text_arrays import NOT_WHITE, byte_hash, byte_set, row_chunks, text_bytes
 
 _CHUNK, _BATCH = 2 << 20, 2048
 _STORED = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 
+class _Places:
+    """A hash table from 64-bit hashes to numbers, used with whole arrays."""
+
+    def __init__(self, bits: int):
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.numbers = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32)
+
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        """Where each hash is, or the free slot where it belongs."""
+        slot = (hashes >> self.shift).astype(np.int64)
+        open_ = np.flatnonzero((self.keys[slot] != hashes) & (self.keys[slot] != 0))
+        while len(open_):
+            slot[open_] = (slot[open_] + 1) & self.mask
+            there = self.keys[slot[open_]]
+            open_ = open_[(there != hashes[open_]) & (there != 0)]
+        return slot
+
+    def add(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        """Store distinct new hashes."""
+        while len(hashes):
+            slot = self.slots(hashes)
+            self.keys[slot] = hashes  # of those that want the same slot one stays
+            won = self.keys[slot] == hashes
+            self.numbers[slot[won]] = numbers[won]
+            hashes, numbers = hashes[~won], numbers[~won]
+
+
+#: Bytes of letters, and of punctuation that a word tokenizer keeps apart from them. Apostrophes
+#: belong to contractions; <, | and > mark special tokens.
+_LETTERS = byte_set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_MARKS = byte_set(b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~")
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of words, cut between letters and punctuation; each row's first piece."""
+    inner = NOT_WHITE[data]
+    after = np.append(data[1:], 0).astype(np.uint8)
+    accented = (data == 0xC3) & (after != 0x97) & (after != 0xB7)  # the first of two bytes of a Latin letter
+    begins, ends = _LETTERS[data] | accented, _LETTERS[data]
+    ends[1:] |= accented[:-1]
+    mark = _MARKS[data]
+    cut = np.zeros(len(data) + 1, bool)  # before each byte
+    cut[1:-1] = (ends[:-1] & mark[1:]) | (mark[:-1] & begins[1:]) | (inner[1:] != inner[:-1])
+    cut[offsets] = True
+    edges = np.flatnonzero(cut)
+    starts = edges[:-1]
+    word = inner[starts]
+    starts, ends = starts[word], edges[1:][word]
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, for as long as the words fit its store."""
+    """A tokenizer that encodes each distinct piece of a word once, for as long as they fit its store."""
 
-    def __init__(self, model: str, words_apart: bool, most_words: int = 1_000_000):
+    def __init__(self, model: str, words_apart: bool, bits: int = 22):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.words_apart, self.most_words = Tokenizer.from_str(model), words_apart, most_words
+        self.tokenizer, self.words_apart, self.bits = Tokenizer.from_str(model), words_apart, bits
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.places = _Places(self.bits)
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,36 +100,28 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids."""
-        texts = texts.fill_null("")
         if not self.words_apart:
-            return self._encoded(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        place = self._places(coded.dictionary)[coded.indices.to_numpy()]
-        first = words.offsets.to_numpy() - words.offsets[0].as_py()
-        start, size = self.starts[place], self.starts[place + 1] - self.starts[place]
-        until = np.concatenate(([0], np.cumsum(size)))
-        return np.diff(until[first]), self.ids[np.repeat(start - until[:-1], size) + np.arange(until[-1])]
-
-    def _places(self, words: pa.Array) -> np.ndarray:
-        """Where the ids of distinct words are stored; those of new words are added."""
-        data, offsets = text_bytes(words)
-        hashes = byte_hash(data)(offsets[:-1], offsets[1:])
-        if len(self.hashes) > self.most_words:
+            return self._encoded(texts.fill_null("").to_pylist())
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return np.zeros(len(texts), np.int64), self.ids[:0]
+        starts, ends, first = _pieces(data, offsets)
+        hashes = byte_hash(data)(starts, ends) | np.uint64(1)  # 0 marks a free slot
+        if len(self.starts) > 1 << (self.bits - 1):
             self._forget()
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.ones(len(hashes), bool)
-        new[at < len(self.hashes)] = self.hashes[at[at < len(self.hashes)]] != hashes[at < len(self.hashes)]
-        if new.any():
-            size, ids = self._encoded(words.filter(pa.array(new)).to_pylist())
-            known = len(self.starts) - 1
+        slot = self.places.slots(hashes)
+        new, at = np.unique(hashes[missing := self.places.keys[slot] == 0], return_index=True)
+        if len(new):
+            at, raw = np.flatnonzero(missing)[at], data.tobytes()
+            size, ids = self._encoded([raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+            self.places.add(new, np.arange(len(new)) + len(self.starts) - 1)
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(size)))
             self.ids = np.concatenate((self.ids, ids))
-            merged = np.concatenate((self.hashes, hashes[new]))
-            by = np.argsort(merged, kind="stable")
-            self.hashes, self.at = merged[by], np.concatenate((self.at, np.arange(known, known + len(size))))[by]
-            at = np.searchsorted(self.hashes, hashes)
-        return self.at[at]
+            slot[missing] = self.places.slots(hashes[missing])
+        place = self.places.numbers[slot]
+        start, size = self.starts[place], self.starts[place + 1] - self.starts[place]
+        until = np.concatenate(([0], np.cumsum(size)))
+        return np.diff(until[first]), self.ids[np.repeat(start - until[:-1], size) + np.arange(until[-1])]
 
 
 _ENCODERS: dict[tuple, _Encoder] = {}
@@ -97,8 +139,8 @@ def write_tokens(
     """Encode every text of ``docs`` and write the ids to the new folder ``folder``.
 
     ``tokenizer`` is the content of a ``tokenizers`` JSON file. ``end_id`` follows the ids of
-    each document. ``words_apart`` says that the tokenizer drops white space and treats what
-    lies between on its own; each distinct word is then encoded once in a task.
+    each document. ``words_apart`` says that the tokenizer drops white space and keeps letters
+    apart from punctuation; each distinct piece between is then encoded once in a task.
 
     A null text is an empty one and has the end id alone. Documents are in ascending order
     of ``doc_id``, null first; those that share one are ordered by text. Other columns are
@@ -152,11 +194,11 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     Filters on ``doc_id`` skip row groups and pages; without ``ids`` only metadata is read.
     """
     stored = spark.read.schema(_STORED).parquet(folder)
-    # One row for each written partition.
+    # One row for each written partition, so there are few enough for every task.
     sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return stored.join(bases, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return stored.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
