@@ -213,3 +213,26 @@ def preview(tables: dict, n: int = 15) -> DataFrame:
         )
         out = ranked if out is None else out.unionByName(ranked)
     return out
+
+
+def price_alerts(clean: DataFrame, share: str = "0.10") -> DataFrame:
+    """Days on which a listing's lowest price fell by more than ``share`` (a decimal
+    fraction) below the lowest of all its earlier days; a first day never alerts."""
+    daily = _priced_links(clean).where("price <> 0").groupBy("site", "link", "data_collect").agg(F.min("price").alias("price"))
+    earlier = Window.partitionBy("site", "link").orderBy("data_collect").rowsBetween(Window.unboundedPreceding, -1)
+    drop = F.col("trailing_min") - F.col("price")
+    return (
+        daily.withColumn("trailing_min", F.min("price").over(earlier))
+        .where(drop > F.lit(share).cast("decimal(4,2)") * F.col("trailing_min"))
+        .withColumn("drop_share", drop.cast("double") / F.col("trailing_min").cast("double"))
+    )
+
+
+def brand_share_daily(silver_rows: DataFrame) -> DataFrame:
+    """Each brand's listings, their share of all listings of the day and category, and
+    their median price (of prices above 0, the lower of two middle ones)."""
+    group = ["data_collect", "category", "name_mark"]
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value) FILTER (WHERE value > 0)")
+    brands = silver_rows.groupBy(*group).agg(F.count("*").alias("listings"), median.cast("decimal(12,2)").alias("median_price"))
+    total = F.sum("listings").over(Window.partitionBy("data_collect", "category"))
+    return brands.select(*group, "listings", (F.col("listings") / total).alias("share"), "median_price")

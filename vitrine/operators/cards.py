@@ -9,6 +9,7 @@ and the page filter (shop, non-NULL html) runs in the JVM before that.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from vitrine.functions import html_cards
 from vitrine.functions.prices import PRICE_TYPE
+from vitrine.session import ensure_checkpoint_dir
 
 CARD_SCHEMA = (
     "page_id bigint, card_pos int, data_collect date, category string, "
@@ -132,7 +134,7 @@ KABUM = SiteAdapter(
     url_template="{host}/hardware/{slug}?page_number={page}&page_size=100&facet_filters=&sort=most_searched",
     slugs={"placas-mae": "placas-mae", "placa-de-video-vga": "placa-de-video-vga", "processadores": "processadores"},
     default_slug="memoria-ram",
-    layouts=(("article", "as_is"), ("legacy", "as_is")),
+    layouts=(("article", "as_is"), ("legacy", "centavos")),
 )
 PICHAU = SiteAdapter(
     site="pichau",
@@ -156,15 +158,30 @@ def crawl_frontier(pages: DataFrame, adapters=SITE_ADAPTERS) -> DataFrame:
     return out
 
 
+def _reais(digits):
+    """Centavos without a separator as reais with a decimal point."""
+    padded = F.when(F.length(digits).between(1, 2), F.lpad(digits, 3, "0")).otherwise(digits)
+    return F.regexp_replace(padded, r"^(\d+)(\d\d)$", "$1.$2")
+
+
 def raw_listings_from_pages(pages: DataFrame, adapters=SITE_ADAPTERS) -> DataFrame:
     """Raw listings in the shared schema (site, data_collect, page_id, card_pos,
-    category, name, value, link) from every adapter's layouts."""
-    out = None
+    category, name, value, link) from every adapter's layouts.
+
+    Prices are in reais and links absolute, whatever the layout. Of several fetches of a
+    page on one day the last with cards counts.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    found = []
     for adapter in adapters:
-        for layout, _ in adapter.layouts:
-            cards = extract_cards(pages, adapter.site, layout).select(
-                F.lit(adapter.site).alias("site"), "data_collect", "page_id", "card_pos", "category",
-                "name", F.col("price_text").alias("value"), "link",
-            )
-            out = cards if out is None else out.unionByName(cards)
-    return out
+        for layout, rule in adapter.layouts:
+            price, link = F.col("price_text"), F.col("link")
+            found.append(extract_cards(pages, adapter.site, layout).select(
+                F.lit(adapter.site).alias("site"), "data_collect", "page_id", "card_pos", "category", "name",
+                (_reais(price) if rule == "centavos" else price).alias("value"),
+                F.when(link.startswith("/"), F.concat(F.lit(adapter.host), link)).otherwise(link).alias("link"),
+            ))
+    cards = reduce(DataFrame.unionByName, found).checkpoint()
+    fetches = pages.join(cards.select("page_id").distinct(), "page_id", "left_semi")
+    last = fetches.groupBy("site", "category", "page_no", "data_collect").agg(F.max(F.struct("fetched_at", "page_id")).alias("last"))
+    return cards.join(last.select("last.page_id"), "page_id", "left_semi").select(*cards.columns)

@@ -25,14 +25,15 @@ def with_sequential_keys(df: DataFrame, key: str, order_cols, first_key) -> Data
     interchangeable, so a per-row tie-breaker spreads a heavily repeated row over
     several range partitions instead of piling it into one task. The sorted data is
     checkpointed, so counting and numbering read the very same partitions even when
-    an executor is lost in between.
+    an executor is lost in between. Without ``order_cols`` rows are numbered where they are,
+    which saves the sort.
     """
     ensure_checkpoint_dir(df.sparkSession)
     tie = "__tie"
     order = [F.col(c).asc_nulls_first() for c in order_cols] + [F.col(tie)]
+    tied = df.withColumn(tie, F.monotonically_increasing_id())
     ordered = (
-        df.withColumn(tie, F.monotonically_increasing_id())
-        .orderBy(*order)
+        (tied.orderBy(*order) if order_cols else tied)
         .checkpoint(eager=True)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POS_BITS) - 1)))

@@ -39,47 +39,46 @@ def redeliveries(readings: DataFrame) -> DataFrame:
     ).drop("_")
 
 
-def _ends_like(body: Column, kind: Column) -> Column:
-    """Trailing text after a parsed value means the file is not one complete JSON value."""
-    tail = F.regexp_replace(body, r"(?U)\s+$", "")
-    return (
-        F.when(kind.startswith("OBJECT"), tail.endswith("}"))
-        .when(kind.startswith("ARRAY"), tail.endswith("]"))
-        .when(kind == "STRING", tail.endswith('"'))
-        .otherwise(F.lit(True))
-    )
-
+def _value_text(body: Column, key: str) -> Column:
+    """A top-level field's JSON text: strings unchanged, numbers as written, null as NULL.
 
-def _value_text(body: Column, fields: Column, key: str) -> Column:
-    """A field's JSON text: strings unchanged, numbers as written, null as NULL."""
-    raw_number = F.regexp_extract(body, '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
-    value = fields[key]
-    return F.when(value.isNotNull() & (raw_number != ""), raw_number).otherwise(value)
+    Parsing shortens numbers (``1.50`` to ``1.5``), so their text is looked up in the body: it
+    is the one behind this key that has the parsed value.
+    """
+    value = F.col("fields")[key]
+    is_number = F.schema_of_variant(F.try_variant_get("parsed", f"$.v.{key}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    written = F.regexp_extract_all(body, F.lit('"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.when(is_number, F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
 
 
 def validate(deliveries: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when the body is a complete reading) and the five fields
     as JSON text, the pressure taken from either spelling."""
     body = F.col("body")
-    v = F.try_parse_json(body)
-    kind = F.schema_of_variant(v)
+    # Within another object, text behind the body's first value is an error or adds a key.
+    wrapped = F.concat(F.lit('{"v":'), body, F.lit(',"end":1}'))
+    parsed = F.try_parse_json(wrapped)
+    kind = F.when(F.map_keys(F.from_json(wrapped, "map<string,string>")) == F.array(F.lit("v"), F.lit("end")),
+                  F.schema_of_variant(F.try_variant_get(parsed, "$.v", "variant")))
     fields = F.from_json(body, "map<string,string>")
     has = lambda k: F.coalesce(F.map_contains_key(F.col("fields"), F.lit(k)), F.lit(False))
     complete = F.lit(True)
     for key in REQUIRED_KEYS:
         complete = complete & has(key)
     complete = complete & (has(PRESSURE_KEYS[0]) | has(PRESSURE_KEYS[1]))
-    staged = deliveries.select("*", kind.alias("kind"), fields.alias("fields"))
+    # A filter on the reason doesn't pass an inline, so each body is parsed once.
+    staged = deliveries.select("*", F.inline(F.array(F.struct(parsed.alias("parsed"), kind.alias("kind"), fields.alias("fields")))))
     reason = (
         F.when(F.regexp_replace(body, r"(?U)\s", "") == "", F.lit("empty"))
-        .when(F.col("kind").isNull() | ~_ends_like(body, F.col("kind")), F.lit("not_json"))
+        .when(F.col("kind").isNull(), F.lit("not_json"))
         .when(~F.col("kind").startswith("OBJECT"), F.lit("not_object"))
         .when(~complete, F.lit("missing_key"))
     )
-    pressure = F.when(has(PRESSURE_KEYS[0]), _value_text(body, F.col("fields"), PRESSURE_KEYS[0])).otherwise(
-        _value_text(body, F.col("fields"), PRESSURE_KEYS[1])
+    pressure = F.when(has(PRESSURE_KEYS[0]), _value_text(body, PRESSURE_KEYS[0])).otherwise(
+        _value_text(body, PRESSURE_KEYS[1])
     )
-    texts = {k: _value_text(body, F.col("fields"), k) for k in TEXT_FIELDS if k != "hydraulicpressure"}
+    texts = {k: _value_text(body, k) for k in TEXT_FIELDS if k != "hydraulicpressure"}
     texts["hydraulicpressure"] = pressure
     return staged.select(
         *deliveries.columns, reason.alias("reason"), *[texts[k].alias(k) for k in TEXT_FIELDS]
@@ -100,7 +99,7 @@ def parse_readings(readings: DataFrame) -> DataFrame:
     """Typed readings per accepted file: plain decimal numbers read as doubles,
     the reading time without zone, and whether the file arrived over an hour late."""
     checked = validate(first_deliveries(readings)).where(F.col("reason").isNull())
-    ts = iso_ntz(F.col("timestamp"))
+    ts = iso_ntz(F.col("timestamp"), fractions=False)
     return checked.select(
         "file_name", "idtemp",
         _plain_double(F.col("powerfactor")).alias("powerfactor"),

@@ -2,27 +2,30 @@
 
 Silver layout under a root folder, every dataset partitioned by site and day:
 
-* ``products/site=<site>/data_collect=<day>/`` - the four parsed product tables
-  (``placa_mae``, ``memoria_k``, ``processador_k``, ``placa_video_k``), told apart by
-  ``table_name``; files are sorted by it, so a read of one table skips the row
-  groups of the others, and a site-day costs one folder instead of four
-* ``dim_site``, ``dim_marca``, ``dim_categoria`` - the per-day dimensions
-* ``_quarantine`` - raw rows that reach no product table, with the reason
+* ``products`` - the four parsed product tables (``placa_mae``, ``memoria_k``,
+  ``processador_k``, ``placa_video_k``), told apart by ``table_name``
+* ``dimensions`` - the members of ``dim_site``, ``dim_marca`` and ``dim_categoria``,
+  told apart by ``table_name``
+* ``_quarantine`` - raw rows that reach no product table, with the reason, by day
 * ``_manifest`` - rows written per site, day and table, written last
 
-Writes use dynamic partition overwrite, so a rerun replaces the site-days it
-writes and leaves every other day alone.
+Writes use dynamic partition overwrite, so a rerun replaces the site-days of its input
+and leaves every other day alone. A partition is only replaced if something is written to
+it, so each gets one marker row without a ``table_name`` or ``reason``, which readers skip:
+a site-day that has become empty then holds nothing else.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.paths import SITE_KEYS
+from vitrine.functions.paths import SITE_KEYS, site_key_from_link
 from vitrine.operators import clean, keys, silver
 from vitrine.operators.clean import PRODUCT_CATEGORIES
-from vitrine.operators.quality import INT_MAX, INT_MIN, MAX_PRICE
+from vitrine.session import ensure_checkpoint_dir
 from vitrine.sources import catalog
 
 DIMENSIONS = ("dim_site", "dim_marca", "dim_categoria")
@@ -32,14 +35,12 @@ RAW_LISTING_SCHEMA = (
 )
 
 
-def _overwrite(df: DataFrame, path: str, *partitions: str, cluster: bool = False) -> None:
-    """Dynamic-overwrite write partitioned by ``partitions``. ``cluster`` first gathers
-    each partition's rows into one task, for the small per-day dimensions whose rows
-    would otherwise be scattered as tiny files by every task."""
-    if cluster:
-        df = df.repartition(*partitions)
+def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
+    """Dynamic-overwrite write partitioned by ``partitions``. Rebalancing gathers the rows
+    of small partitions into one file each and splits large ones over several tasks."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partitions)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
@@ -52,90 +53,54 @@ def read_product(spark: SparkSession, silver_root: str, table: silver.ProductTab
     return products.where(F.col("table_name") == table.silver_name).select(*silver.table_columns(table))
 
 
+def read_dimension(spark: SparkSession, silver_root: str, name: str) -> DataFrame:
+    """``site``, ``data_collect`` and ``member`` of one silver dimension."""
+    rows = spark.read.schema("table_name string, member string, id bigint, site string, data_collect date")
+    return rows.parquet(f"{silver_root}/dimensions").where(F.col("table_name") == name).select("site", "data_collect", "member")
+
+
 def build_silver_zone(raw: DataFrame, silver_root: str) -> DataFrame:
     """Write the silver zone for every site-day in ``raw``; returns the manifest.
 
-    The product tables come from one pass over the input. Dimensions are computed
-    from the written products (three narrow columns) and from the raw categories.
-    The manifest, written last, lists all seven tables of every site-day, with 0 for
-    a table that received no row.
+    Dimensions and counts come from two aggregates of this run's input; nothing written by
+    earlier runs is read. The manifest, written last, lists all seven tables of every
+    site-day, with 0 for a table that received no row.
     """
-    spark = raw.sparkSession
-    tagged = clean.tag_listings(raw)
-    quarantined = clean.quarantine_raw_listings(raw).withColumn(
-        "day", F.coalesce(F.regexp_extract("source_path", r"(\d{4}-\d{2}-\d{2})", 1), F.lit(""))
-    )
-    _overwrite(quarantined, f"{silver_root}/_quarantine", "day", cluster=True)
-
-    accepted = tagged.where(
-        F.col("site").isNotNull() & F.col("day_text").isNotNull() & clean.is_product_category(F.col("category"))
-    )
-    products = silver.silver_rows_all(accepted).sortWithinPartitions("site", "data_collect", "table_name")
-    _overwrite(products, f"{silver_root}/products", "site", "data_collect")
-
-    site_days_rows = tagged.where(F.col("site").isNotNull() & F.col("day_text").isNotNull())
-    categories = site_days_rows.select("site", "data_collect", "category").distinct()
-    _overwrite(categories, f"{silver_root}/dim_categoria", "site", "data_collect", cluster=True)
-
-    written = spark.read.parquet(f"{silver_root}/products")
-    brands = written.where(F.col("table_name").isin(*[t.silver_name for t in silver.PRODUCT_TABLES])).select(
-        "site", "data_collect", "name_mark").distinct()
-    _overwrite(brands, f"{silver_root}/dim_marca", "site", "data_collect", cluster=True)
-
-    site_days = spark.read.parquet(f"{silver_root}/dim_categoria").select("site", "data_collect").distinct()
-    fixed_sites = F.array(*[F.struct(F.lit(s).alias("name"), F.lit(k).cast("bigint").alias("id_site"))
-                            for s, k in SITE_KEYS.items()])
-    dim_site = site_days.select("site", "data_collect", F.explode(fixed_sites).alias("d")).select(
-        "site", "data_collect", F.col("d.name").alias("site_name"), F.col("d.id_site").alias("id_site"))
-    _overwrite(dim_site, f"{silver_root}/dim_site", "site", "data_collect", cluster=True)
-
-    counts = (
-        written.groupBy("table_name", "site", "data_collect").agg(F.count(F.lit(1)).alias("row_count"))
-        .unionByName(_dim_counts(spark, silver_root))
+    ensure_checkpoint_dir(raw.sparkSession)
+    site_day = ["site", "data_collect"]
+    tagged = clean.tag_listings(raw).where(F.col("site").isNotNull() & F.col("day_text").isNotNull())
+    products = silver.silver_rows_all(tagged.where(clean.is_product_category(F.col("category"))))
+    categories = tagged.select(*site_day, F.col("category").alias("member")).distinct().checkpoint()
+    brands = products.groupBy(*site_day, "table_name", F.col("name_mark").alias("member")).agg(F.count("*").alias("n")).checkpoint()
+    days = categories.select(*site_day).distinct()
+
+    day = F.coalesce(F.regexp_extract("source_path", r"(\d{4}-\d{2}-\d{2})", 1), F.lit(""))
+    marked = raw.select(day.alias("day")).distinct().unionByName(
+        clean.quarantine_raw_listings(raw).withColumn("day", day), allowMissingColumns=True)
+    _overwrite(marked, f"{silver_root}/_quarantine", "day")
+    _overwrite(products.unionByName(days, allowMissingColumns=True), f"{silver_root}/products", *site_day)
+
+    sites = F.inline(F.array(*[F.struct(F.lit(s).alias("member"), F.lit(k).cast("bigint").alias("id")) for s, k in SITE_KEYS.items()]))
+    dimensions = (
+        days.select(*site_day, F.lit("dim_site").alias("table_name"), sites)
+        .unionByName(brands.select(*site_day, F.lit("dim_marca").alias("table_name"), "member").distinct(), allowMissingColumns=True)
+        .unionByName(categories.withColumn("table_name", F.lit("dim_categoria")), allowMissingColumns=True)
     )
-    this_run = tagged.where(F.col("site").isNotNull() & F.col("day_text").isNotNull()).select(
-        "site", "data_collect").distinct()
-    grid = this_run.select("site", "data_collect", F.explode(F.array(*[F.lit(t) for t in SILVER_TABLES])).alias("table_name"))
-    manifest = grid.join(counts, ["table_name", "site", "data_collect"], "left").select(
-        "site", "data_collect", "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
-    _overwrite(manifest, f"{silver_root}/_manifest", "site", "data_collect", cluster=True)
-    return spark.read.parquet(f"{silver_root}/_manifest").join(
-        this_run, ["site", "data_collect"], "left_semi"
-    ).select("site", "data_collect", "table_name", "row_count")
-
-
-def _dim_counts(spark: SparkSession, silver_root: str) -> DataFrame:
-    out = None
-    for name in DIMENSIONS:
-        c = spark.read.parquet(f"{silver_root}/{name}").groupBy("site", "data_collect").agg(
-            F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "site", "data_collect", "row_count")
-        out = c if out is None else out.unionByName(c)
-    return out
-
-
-def create_star_schema(spark: SparkSession, database: str) -> None:
-    """Create the three dimensions and four facts when absent; existing tables keep
-    their columns, types and rows."""
-    for table, columns in catalog.STAR_SCHEMA.items():
-        catalog.create_table_if_absent(spark, database, table, columns)
+    _overwrite(dimensions.select("table_name", "member", "id", *site_day), f"{silver_root}/dimensions", *site_day)
 
+    counts = brands.select(*site_day, "table_name", "n").unionByName(dimensions.select(*site_day, "table_name", F.lit(1).cast("bigint").alias("n")))
+    every = days.select(*site_day, F.explode(F.array(*map(F.lit, SILVER_TABLES))).alias("table_name"), F.lit(0).cast("bigint").alias("n"))
+    manifest = counts.unionByName(every).groupBy(*site_day, "table_name").agg(F.sum("n").alias("row_count")).checkpoint()
+    _overwrite(manifest, f"{silver_root}/_manifest", *site_day)
+    return manifest
 
-def _limits_ok(table: silver.ProductTable) -> F.Column:
-    ok = F.lit(True)
-    for column, limit in catalog_text_limits(table).items():
-        ok = ok & F.coalesce(F.length(column) <= limit, F.lit(True))
-    ok = ok & F.coalesce(F.abs(F.col("value")) < MAX_PRICE, F.lit(True))
-    if table is silver.VIDEO_CARD:
-        ok = ok & F.coalesce(F.col("gb").between(INT_MIN, INT_MAX), F.lit(True))
-    return ok
 
-
-def catalog_text_limits(table: silver.ProductTable) -> dict:
-    limits = {}
-    for column, dtype in catalog.STAR_SCHEMA[table.fact_table]:
-        if dtype.startswith("varchar(") and column != "datacolect":
-            limits[column] = int(dtype[len("varchar("):-1])
-    return limits
+def create_star_schema(spark: SparkSession, database: str, whole_values: bool = False) -> None:
+    """Create the three dimensions and four facts when absent; existing tables keep
+    their columns, types and rows. With ``whole_values`` new tables take every silver value
+    as it is, instead of the warehouse's widths."""
+    for table, columns in catalog.STAR_SCHEMA.items():
+        catalog.create_table_if_absent(spark, database, table, catalog.widened(columns) if whole_values else columns)
 
 
 def load_dimensions(spark: SparkSession, database: str, silver_root: str) -> None:
@@ -146,7 +111,7 @@ def load_dimensions(spark: SparkSession, database: str, silver_root: str) -> Non
     new_sites = sites.join(spark.table(f"{db}.tb_dim_site").select("name_site"), "name_site", "left_anti")
     catalog.append_by_name(new_sites, f"{db}.tb_dim_site")
 
-    cats = spark.read.parquet(f"{silver_root}/dim_categoria").select("category")
+    cats = read_dimension(spark, silver_root, "dim_categoria").select(F.col("member").alias("category"))
     keyed = keys.assign_category_keys(cats).select(F.col("id_category"), F.col("name_category"))
     existing = spark.table(f"{db}.tb_dim_category")
     fresh = keyed.join(existing.select("name_category"), "name_category", "left_anti")
@@ -155,45 +120,37 @@ def load_dimensions(spark: SparkSession, database: str, silver_root: str) -> Non
     new_categories = fresh.select(
         F.when(F.col("id_category") > len(PRODUCT_CATEGORIES), F.col("id_category") + offset)
         .otherwise(F.col("id_category")).alias("id_category"), "name_category",
-    ).where(F.length("name_category") <= 255)
+    )
     catalog.append_by_name(new_categories, f"{db}.tb_dim_category")
 
-    names = spark.read.parquet(f"{silver_root}/dim_marca").select("name_mark")
+    names = read_dimension(spark, silver_root, "dim_marca").select(F.col("member").alias("name_mark"))
     brands = keys.assign_brand_keys(spark.table(f"{db}.tb_dim_mark"), names)
-    catalog.append_by_name(brands.where(F.col("is_new") & (F.length("name_mark") <= 255)), f"{db}.tb_dim_mark")
+    catalog.append_by_name(brands.where("is_new"), f"{db}.tb_dim_mark")
 
 
-def load_facts(spark: SparkSession, database: str, silver_root: str) -> DataFrame:
-    """Key and append the four fact tables; returns per fact table and day the rows
-    appended and the rows dropped (no brand key, or a value the column types reject;
-    the latter are kept under ``_warehouse_rejects/<fact>`` in the silver root)."""
-    db = database
-    dim = spark.table(f"{db}.tb_dim_mark").select("id_mark", "name_mark")
-    report = None
+def load_facts(spark: SparkSession, database: str, silver_root: str, day: str | None = None) -> DataFrame:
+    """Key and append the four fact tables, for one ``day`` (``yyyy-MM-dd``) or for all.
+
+    Returns per fact table and day the rows appended and the rows dropped because their
+    brand is NULL; the latter are kept under ``_dropped/<fact table>`` in the silver root.
+    """
+    ensure_checkpoint_dir(spark)
+    brands = spark.table(f"{database}.tb_dim_mark").select("id_mark", "name_mark")
+    reports = []
     for table in silver.PRODUCT_TABLES:
         rows = read_product(spark, silver_root, table)
-        totals = rows.groupBy(F.col("data_collect").alias("datacolect")).agg(F.count(F.lit(1)).alias("silver_rows"))
-        joined = rows.join(dim, "name_mark", "inner").select(
-            *table.fact_columns, "value", "uri",
-            F.date_format("data_collect", "yyyy-MM-dd").alias("datacolect"),
+        if day is not None:
+            rows = rows.where(F.col("data_collect") == F.lit(day).cast("date"))
+        rows = rows.join(brands, "name_mark", "left").select(
+            *table.fact_columns, "value", "uri", F.date_format("data_collect", "yyyy-MM-dd").alias("datacolect"),
             F.lit(table.category_key).cast("bigint").alias("id_category_fk"),
-            F.when(F.coalesce(F.col("uri").contains("kabum"), F.lit(False)), 1).otherwise(2).cast("bigint").alias("id_site_fk"),
-            F.col("id_mark").alias("id_mark_fk"),
-        )
-        ok = _limits_ok(table)
-        joined.where(~ok).write.mode("append").parquet(f"{silver_root}/_warehouse_rejects/{table.fact_table}")
-        fitting = joined.where(ok)
-        target = spark.table(f"{db}.{table.fact_table}")
-        keyed = keys.assign_fact_keys(fitting, target, table.fact_key)
-        typed = keyed.select(*[F.col(c).cast(t if not t.startswith("varchar") else "string").alias(c)
-                               for c, t in catalog.STAR_SCHEMA[table.fact_table]])
-        catalog.append_by_name(typed, f"{db}.{table.fact_table}")
-        loaded = spark.table(f"{db}.{table.fact_table}").groupBy("datacolect").agg(F.count(F.lit(1)).alias("rows_loaded"))
-        per_day = totals.join(loaded.withColumn("datacolect", F.to_date("datacolect")), "datacolect", "left")
-        part = per_day.select(
-            F.lit(table.fact_table).alias("fact_table"), "datacolect",
-            F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-            (F.col("silver_rows") - F.coalesce(F.col("rows_loaded"), F.lit(0))).cast("bigint").alias("rows_dropped"),
-        )
-        report = part if report is None else report.unionByName(part)
-    return report
+            site_key_from_link(F.col("uri")).alias("id_site_fk"), F.col("id_mark").alias("id_mark_fk"),
+        ).checkpoint()
+        known = F.col("id_mark_fk").isNotNull()
+        _overwrite(rows.where(~known), f"{silver_root}/_dropped/{table.fact_table}", "datacolect")
+        target = f"{database}.{table.fact_table}"
+        first = keys.max_key(spark.table(target), table.fact_key) + 1
+        catalog.append_by_name(keys.with_sequential_keys(rows.where(known), table.fact_key, (), first), target)
+        reports.append(rows.groupBy(F.lit(table.fact_table).alias("fact_table"), F.to_date("datacolect").alias("datacolect")).agg(
+            F.count_if(known).alias("rows_loaded"), F.count_if(~known).alias("rows_dropped")))
+    return reduce(DataFrame.unionByName, reports)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import api, delimited, sensors
@@ -97,39 +97,27 @@ def _copy_feed(rows: DataFrame, out: str, mode: str = "errorifexists") -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out)
     )
 
 
 def read_feed_copy(spark: SparkSession, out: str, source_rows: DataFrame) -> DataFrame:
-    """Read a feed copy back with the same rules and give each row its source line.
+    """Read a feed copy back with the same rules, each row with its line in the source.
 
-    The copy holds only the six data columns, so source line numbers are recovered
-    by matching rows: within one file, the k-th copy of a given row matches the k-th
-    source line with that content. Matching on content plus that ordinal never pairs
-    repeated rows with each other.
+    The copy holds the six data columns alone. It must have every row exactly as often as
+    its source, or a ValueError tells how many differ; then each line of the source stands
+    for one row of the copy, so the rows are returned with the source's line numbers.
     """
-    cols = list(delimited.FEED_EXPORT.columns)
-    schema = ", ".join(f"`{c}` string" for c in cols) + ", file_name string"
-    copy = (
-        spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-        .csv(out)
-    )
-    same = [F.col(c) for c in ["file_name"] + cols]
-    ordinal_src = Window.partitionBy(*same).orderBy("line_no")
-    ordinal_copy = Window.partitionBy(*same).orderBy(F.monotonically_increasing_id())
-    src = source_rows.withColumn("k", F.row_number().over(ordinal_src))
-    cp = copy.withColumn("k", F.row_number().over(ordinal_copy))
-    return _match(cp, src, ["file_name", *cols, "k"], cols)
-
-
-def _match(cp: DataFrame, src: DataFrame, keys, cols) -> DataFrame:
-    a, b = cp.alias("cp"), src.alias("src")
-    cond = [F.col(f"cp.{k}").eqNullSafe(F.col(f"src.{k}")) for k in keys]
-    return a.join(b, cond, "inner").select(
-        F.col("cp.file_name").alias("file_name"), F.col("src.line_no").alias("line_no"),
-        *[F.col(f"cp.{c}").alias(c) for c in cols],
-    )
+    columns = ["file_name", *delimited.FEED_EXPORT.columns]
+    schema = ", ".join(f"`{c}` string" for c in [*columns[1:], columns[0]])
+    copy = spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"').csv(out)
+    both = copy.select(*columns, F.lit(1).alias("n")).unionByName(source_rows.select(*columns, F.lit(-1).alias("n")))
+    different = both.groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0").count()
+    if different:
+        raise ValueError(f"{different} distinct rows of the copy in {out} differ from their source")
+    return source_rows.select("file_name", "line_no", *columns[1:])
 
 
 def csv_copy(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,8 @@ keys and price analytics."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,3 +144,16 @@ def approx_distinct_links_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_price_quantiles(clean.clean_raw_listings(_raw(spark, root)))
+
+
+def price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Listings whose lowest daily price fell by more than a tenth below all earlier days."""
+    return analytics.price_alerts(clean.clean_raw_listings(_raw(spark, root)))
+
+
+def brand_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of listings and median price of every brand per category and day."""
+    raw = _raw(spark, root)
+    tables = [silver.silver_table(raw, t).select("data_collect", F.lit(name).alias("category"), "name_mark", "value")
+              for t in silver.PRODUCT_TABLES for name, key in clean.PRODUCT_CATEGORIES.items() if key == t.category_key]
+    return analytics.brand_share_daily(reduce(DataFrame.unionByName, tables))

@@ -23,7 +23,7 @@ def build_silver_zone(spark: SparkSession, root: str) -> DataFrame:
 def _warehouse(spark: SparkSession, run: str, existing_brands: DataFrame) -> str:
     """A fresh warehouse database whose brand dimension holds ``existing_brands``."""
     db = catalog.create_database(spark, f"{run}/warehouse")
-    zones.create_star_schema(spark, db)
+    zones.create_star_schema(spark, db, whole_values=True)
     catalog.append_by_name(existing_brands, f"{db}.tb_dim_mark")
     return db
 

@@ -27,6 +27,13 @@ STAR_SCHEMA = {
 }
 
 
+def widened(columns) -> list:
+    """Columns with types that hold any parsed value: text of any length, prices and sizes
+    as the silver zone has them."""
+    wide = {"decimal(10,2)": "decimal(12,2)", "int": "bigint"}
+    return [(c, "string" if t.startswith("varchar") else wide.get(t, t)) for c, t in columns]
+
+
 def create_database(spark: SparkSession, location: str, prefix: str = "vitrine") -> str:
     """A new database stored under ``location``; returns its name."""
     name = f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -9,6 +9,9 @@ checkpoint records which source files were consumed.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,21 +24,21 @@ def _consumed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None
     """File names recorded by earlier batches (this batch's own output excluded)."""
     try:
         done = spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return done.where(F.col("batch_id") < batch_id).select("file_name")
 
 
 def _process(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
-    consumed = [d for d in (_consumed(spark, f"{out}/sensors", batch_id),
-                            _consumed(spark, f"{out}/rejected", batch_id)) if d is not None]
+    earlier = [_consumed(spark, f"{out}/{name}", batch_id) for name in ("sensors", "rejected")]
+    earlier = [names for names in earlier if names is not None]
     fresh, old = batch, None
-    for done in consumed:
-        names = done.distinct()
-        hit = batch.join(names, "file_name", "left_semi")
-        old = hit if old is None else old.unionByName(hit)
-        fresh = fresh.join(names, "file_name", "left_anti")
+    if earlier:
+        names = reduce(DataFrame.union, earlier).join(batch.select("file_name").distinct(), "file_name", "left_semi").distinct()
+        fresh, old = batch.join(names, "file_name", "left_anti"), batch.join(names, "file_name", "left_semi")
     checked = sensors.validate(sensors.first_deliveries(fresh)).checkpoint(eager=True)
     accepted = checked.where(F.col("reason").isNull()).select("file_name", *sensors.TEXT_FIELDS)
     rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "arrived_at", "reason", "body")
