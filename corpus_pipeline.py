@@ -25,7 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates. Those without text or id stay."""
+    """One document of each group of near duplicates. Those without text or id stay, and
+    rows that share an id stay or go together."""
     dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("dropped"))
     return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
 
@@ -38,8 +39,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents as often as the mix of sources takes them: not at all, once or twice."""
     copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed"]))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    taken = docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("mixed")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
