@@ -19,9 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.text_arrays import NOT_WHITE, byte_hash, byte_set, row_chunks, text_bytes
+from vitrine.llm.text_arrays import NOT_WHITE, byte_hash, byte_set, lower_table, row_chunks, text_bytes
 
-_CHUNK, _BATCH = 2 << 20, 2048
+_CHUNK, _BATCH = 1 << 20, 2048
+_LOWER = lower_table()
 _STORED = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 
@@ -83,6 +84,8 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.words_apart, self.bits = Tokenizer.from_str(model), words_apart, bits
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("ABC") == "abc"
         self._forget()
 
     def _forget(self) -> None:
@@ -105,6 +108,8 @@ class _Encoder:
         data, offsets = text_bytes(texts)
         if not len(data):
             return np.zeros(len(texts), np.int64), self.ids[:0]
+        if self.lowers and b"<" not in data.tobytes():  # as the tokenizer does, but for special tokens
+            data = _LOWER[data]
         starts, ends, first = _pieces(data, offsets)
         hashes = byte_hash(data)(starts, ends) | np.uint64(1)  # 0 marks a free slot
         if len(self.starts) > 1 << (self.bits - 1):
@@ -172,6 +177,7 @@ def write_tokens(
                     }
                 )
                 before += int(ends[-1])
+        pa.default_memory_pool().release_unused()
 
     (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
