@@ -80,7 +80,7 @@ _BYTE_CODES = mix(np.arange(1, 257, dtype=U64) * U64(0xA24BAED4963EE407))
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     known = _POWERS.get(base)
     if known is None or len(known[0]) < n:
-        size = max(1 << 16, 1 << (n - 1).bit_length())
+        size = max(1 << 16, n + n // 8)
         known = tuple(
             np.cumprod(np.concatenate((np.ones(1, U64), np.full(size - 1, b, U64))), dtype=U64)
             for b in (base, pow(base, -1, 1 << 64))

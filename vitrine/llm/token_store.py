@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.text_arrays import NOT_WHITE, byte_hash, byte_set, lower_table, row_chunks, text_bytes
 
-_CHUNK, _BATCH = 1 << 20, 2048
+_CHUNK, _BATCH = 1 << 19, 1024
 _LOWER = lower_table()
 _STORED = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
@@ -90,7 +90,7 @@ class _Encoder:
 
     def _forget(self) -> None:
         self.places = _Places(self.bits)
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.starts, self.ids = np.zeros(1, np.int32), np.zeros(0, np.int32)
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The tokenizer's results take far more memory than their ids, so there are never many.
@@ -120,7 +120,7 @@ class _Encoder:
             at, raw = np.flatnonzero(missing)[at], data.tobytes()
             size, ids = self._encoded([raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
             self.places.add(new, np.arange(len(new)) + len(self.starts) - 1)
-            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(size)))
+            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(size, dtype=np.int32)))
             self.ids = np.concatenate((self.ids, ids))
             slot[missing] = self.places.slots(hashes[missing])
         place = self.places.numbers[slot]
@@ -177,7 +177,7 @@ def write_tokens(
                     }
                 )
                 before += int(ends[-1])
-        pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()  # else each worker keeps what its largest batch took
 
     (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
