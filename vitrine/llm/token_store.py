@@ -80,7 +80,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class _Encoder:
     """A tokenizer that encodes each distinct piece of a word once, for as long as they fit its store."""
 
-    def __init__(self, model: str, words_apart: bool, bits: int = 22):
+    def __init__(self, model: str, words_apart: bool, bits: int = 21):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.words_apart, self.bits = Tokenizer.from_str(model), words_apart, bits
