@@ -18,7 +18,7 @@ from vitrine.llm.near_duplicates import near_duplicates
 from vitrine.llm.page_text import extract_pages
 from vitrine.llm.personal_data import find_personal_data
 from vitrine.llm.source_mix import mix_sources
-from vitrine.llm.token_store import checksums, read_tokens, write_tokens
+from vitrine.llm.token_store import checksums, read_tokens, small_transfers, write_tokens
 from vitrine.llm.vector_search import nearest_vectors
 from vitrine.llm.word_repeats import remove_repeated_passages
 from vitrine.session import new_run_dir
@@ -43,7 +43,11 @@ def tokenize(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Place, number and checksum of each document's token ids, from the written files."""
-    return checksums(tokenize(spark, read_table(spark, root, "documents")))
+    folder = new_run_dir(spark, "token-checks")
+    tokens = tokenize(spark, read_table(spark, root, "documents"))
+    with small_transfers(spark):
+        checksums(tokens).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:

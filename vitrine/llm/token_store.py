@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.text_arrays import NOT_WHITE, byte_hash, byte_set, lower_table, row_chunks, text_bytes
 
 _CHUNK, _BATCH = 1 << 19, 1024
+_TRANSFER = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOWER = lower_table()
 _STORED = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
@@ -132,6 +134,18 @@ class _Encoder:
 _ENCODERS: dict[tuple, _Encoder] = {}
 
 
+@contextmanager
+def small_transfers(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Send rows to Python tasks in batches of about ``size`` bytes, as both sides hold several at
+    once. It holds for jobs that run inside the block."""
+    usual = spark.conf.get(_TRANSFER)
+    spark.conf.set(_TRANSFER, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(_TRANSFER, usual)
+
+
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -179,19 +193,20 @@ def write_tokens(
                 before += int(ends[-1])
             pa.default_memory_pool().release_unused()  # else each worker keeps what its largest batch took
 
-    (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange("doc_id", F.xxhash64("text"))
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
-        .mapInArrow(encode, _STORED)
-        .write.option("parquet.writer.version", "v2")
-        .option("parquet.enable.dictionary", "false")
-        .option("parquet.enable.dictionary#ids.list.element", "true")
-        .option("parquet.dictionary.page.size", str(4 << 20))
-        .option("parquet.block.size", str(row_group_bytes))
-        .option("parquet.page.size", str(page_bytes))
-        .parquet(folder)
-    )
+    with small_transfers(spark):
+        (
+            docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .repartitionByRange("doc_id", F.xxhash64("text"))
+            .sortWithinPartitions("doc_id", F.xxhash64("text"))
+            .mapInArrow(encode, _STORED)
+            .write.option("parquet.writer.version", "v2")
+            .option("parquet.enable.dictionary", "false")
+            .option("parquet.enable.dictionary#ids.list.element", "true")
+            .option("parquet.dictionary.page.size", str(4 << 20))
+            .option("parquet.block.size", str(row_group_bytes))
+            .option("parquet.page.size", str(page_bytes))
+            .parquet(folder)
+        )
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
