@@ -9,6 +9,7 @@ indexes let a reader fetch some documents, or the metadata alone, without the re
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.text_arrays import NOT_WHITE, byte_hash, byte_set, lower_table, row_chunks, text_bytes
 
-_CHUNK, _BATCH = 1 << 19, 1024
+_CHUNK, _BATCH = 1 << 17, 1024
 _TRANSFER = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOWER = lower_table()
 _STORED = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
@@ -83,6 +84,7 @@ class _Encoder:
     """A tokenizer that encodes each distinct piece of a word once, for as long as they fit its store."""
 
     def __init__(self, model: str, words_apart: bool, bits: int = 21):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.words_apart, self.bits = Tokenizer.from_str(model), words_apart, bits
