@@ -214,6 +214,16 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_nearest_vectors_in_many_lists(spark):
+    vectors = np.random.default_rng(2).normal(size=(6000, 48)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest_vectors(table, table.where("vec_id % 20 = 0"), list_rows=8).toPandas()  # 750 lists
+    scores = vectors[::20].astype(float) @ vectors.T.astype(float)
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    true = {(20 * q, int(v)) for q, own in enumerate(np.argsort(-scores, axis=1)[:, :20]) for v in own}
+    assert len(true & set(zip(found.query_id, found.vec_id, strict=True))) >= 0.9 * len(true)
+
+
 def test_page_text(spark):
     menu = "<nav><ul><li>Home<li>News</ul></nav><header>Site name</header>"
     body = "<p>First paragraph, with some text &amp; marks.<p>Second   one, which is <b>longer</b> than<br>the first.</p><div class='ad'>Buy now, buy a lot, today.</div><p>End.</p>"

@@ -1,19 +1,21 @@
 """Nearest neighbours by inner product, with balanced posting lists.
 
 Vectors are dealt to lists around centroids. A vector near a border is put into several
-lists, so a query needs few of them. Centroids are found by walking a graph of
-neighbouring centroids; how many lists a vector joins or a query reads depends on how much
-farther their centroids are than the nearest one. Long lists are cut into parts of even
+lists, so a query needs few of them. A vector finds its centroids by walking a graph of
+neighbouring centroids, and joins those that are not much farther than the nearest one.
+How many lists queries have to read depends on the table: it is measured on some of the
+queries, whose true neighbours are found by comparing them with every vector. Long lists are cut into parts of even
 size, and each query visits every part, so a dense region costs tasks, not memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +41,7 @@ class Centroids:
     """Centroids and, for each, its nearest others, by which they are searched.
 
     Vectors get one more component that brings them all to the length ``longest``; a query
-    gets zero there. The nearest vector is then the one with the largest inner product.
+    has zero there. The nearest vector is then the one with the largest inner product.
     """
 
     points: np.ndarray
@@ -71,10 +73,10 @@ class Centroids:
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
         return np.column_stack((vectors, rest))
 
-    def search(self, vectors: np.ndarray, most: int, ratio: float, queries: bool) -> tuple[np.ndarray, np.ndarray]:
+    def join(self, vectors: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Row and list of every vector with up to ``most`` lists, none farther than ``ratio`` times the nearest."""
-        vectors = np.column_stack((vectors, np.zeros(len(vectors)))) if queries else self._raised(vectors, self.longest)
-        rows, lists = [], []
+        vectors = self._raised(vectors, self.longest)
+        rows, lists = [np.zeros(0, int)], [np.zeros(0, int)]
         for k in range(0, len(vectors), 1024):
             near, distance = self._walk(vectors[k : k + 1024], max(2 * most, 16))
             good = distance[:, :most] <= ratio**2 * np.maximum(distance[:, :1], 1e-12)
@@ -83,6 +85,10 @@ class Centroids:
             lists.append(near[row, place])
         return np.concatenate(rows), np.concatenate(lists)
 
+    def order(self, queries: np.ndarray) -> np.ndarray:
+        """All lists for each query, the nearest first."""
+        return np.argsort(_squared(queries, self.points[:, :-1]) + self.points[:, -1] ** 2, axis=1, kind="stable")
+
     def _walk(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search: keep the ``width`` nearest centroids seen, look at the links of the nearest new one."""
         n, count = len(vectors), len(self.points)
@@ -122,6 +128,48 @@ def usable(vectors: DataFrame) -> DataFrame:
     return known.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _lists_to_read(
+    index: Broadcast[Centroids], sample: np.ndarray, vectors: DataFrame, queries: DataFrame, neighbours: int, recall: float, trials: int, copies: int, copy_ratio: float
+) -> int:
+    """In how many lists ``trials`` of the queries find the share ``recall`` of their true neighbours."""
+    asking = queries.orderBy(F.xxhash64("vec_id")).limit(trials).select("vec_id", "embedding").toArrow()
+    if not asking.num_rows:
+        return 0
+    wanted = _matrix(asking["embedding"])
+    # No neighbour scores less than the last one within the sample, where the query itself may be one more.
+    last = min(neighbours + 1, len(sample))
+    enough = np.partition(wanted @ sample.T, -last, axis=1)[:, -last] if last > neighbours else np.full(len(wanted), -np.inf)
+    place = np.argsort(index.value.order(wanted), axis=1).astype(np.int32)
+    sent = vectors.sparkSession.sparkContext.broadcast((asking["vec_id"].to_numpy(), wanted, enough - 1e-9 * np.abs(enough), place))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, wanted, enough, place = sent.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # Equal vectors are in the same lists, so they are counted together.
+            points, group, size = np.unique(_matrix(batch.column("embedding")), axis=0, return_inverse=True, return_counts=True)
+            size = np.tile(size, (len(ids), 1))
+            query, own = np.nonzero(ids[:, None] == batch.column("vec_id").to_numpy())
+            size[query, group.ravel()[own]] -= 1
+            score = wanted @ points.T
+            query, found = np.nonzero((score >= enough[:, None]) & (size > 0))
+            near, at = np.unique(found, return_inverse=True)
+            row, lists = index.value.join(points[near], copies, copy_ratio)
+            starts = np.searchsorted(row, np.arange(len(near) + 1))
+            needed = [place[q, lists[starts[v] : starts[v + 1]]].min() + 1 for q, v in zip(query, at.ravel(), strict=True)]
+            yield pa.RecordBatch.from_pydict(
+                {"query": pa.array(query, pa.int64()), "score": score[query, found], "size": pa.array(size[query, found], pa.int64()), "needed": pa.array(needed, pa.int32())}
+            )
+
+    hits = vectors.mapInArrow(compare, "query long, score double, size long, needed int")
+    before = F.sum("size").over(Window.partitionBy("query").orderBy(F.desc("score"), "needed").rowsBetween(Window.unboundedPreceding, -1))
+    true = hits.withColumn("size", F.least("size", neighbours - F.coalesce(before, F.lit(0)))).where("size > 0")
+    true = true.groupBy("needed").agg(F.sum("size").alias("size")).toPandas().sort_values("needed")
+    found = true["size"].cumsum().to_numpy()
+    return int(true["needed"].iloc[np.searchsorted(found, recall * found[-1])]) if len(found) else 0
+
+
 def nearest_vectors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -131,7 +179,8 @@ def nearest_vectors(
     copies: int = 4,
     copy_ratio: float = 1.1,
     lists: int = 48,
-    list_ratio: float = 1.5,
+    recall: float = 0.95,
+    trials: int = 256,
 ) -> DataFrame:
     """The ``neighbours`` vectors with the largest inner product with each query.
 
@@ -143,8 +192,9 @@ def nearest_vectors(
 
     Centroids are fitted on ``most_sample`` vectors chosen by a hash of their ids; every
     vector is put into a list. There is a centroid for every ``list_rows`` vectors, but for
-    no fewer than four of the sample. A vector joins up to ``copies`` lists, a query reads up
-    to ``lists``. More of either, or larger ratios, find more of the true neighbours.
+    no fewer than four of the sample. A vector joins up to ``copies`` lists. A query reads
+    ``lists``, or as many more as ``trials`` of the queries need to find the share ``recall``
+    of their true neighbours, so that share holds however large the table is.
     """
     spark = vectors.sparkSession
     vectors, queries = usable(vectors), usable(queries)
@@ -156,20 +206,29 @@ def nearest_vectors(
     sample = _matrix(sample["embedding"])
     number = max(1, min(-(-count // list_rows), len(sample) // 4))
     index = spark.sparkContext.broadcast(Centroids.fit(sample, number, longest))
+    if lists < number:
+        lists = max(lists, _lists_to_read(index, sample, vectors, queries, neighbours, recall, trials, copies, copy_ratio))
+
+    def to_join(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return index.value.join(rows, copies, copy_ratio)
+
+    def to_read(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near = np.concatenate([index.value.order(rows[k : k + 256])[:, :lists] for k in range(0, len(rows), 256)])
+        return np.repeat(np.arange(len(rows)), near.shape[1]), near.ravel()
 
-    def listed(frame: DataFrame, most: int, ratio: float, as_queries: bool) -> DataFrame:
+    def listed(frame: DataFrame, find: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    rows, found = index.value.search(_matrix(batch.column("embedding")), most, ratio, as_queries)
+                    rows, found = find(_matrix(batch.column("embedding")))
                     yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).columns, pa.array(found, pa.int32())], names=["vec_id", "embedding", "list"])
 
         return frame.mapInArrow(deal, T.StructType([*frame.schema.fields, T.StructField("list", T.IntegerType())]))
 
-    entries = listed(vectors, copies, copy_ratio, False)
+    entries = listed(vectors, to_join)
     parts = entries.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     entries = entries.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
-    asked = listed(queries, lists, list_ratio, True).join(parts, "list")
+    asked = listed(queries, to_read).join(parts, "list")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     def compare(own: pa.Table, those: pa.Table) -> pa.Table:
