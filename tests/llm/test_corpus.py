@@ -235,6 +235,18 @@ def test_page_text(spark):
     same(extract_pages(pages), [(1, "u", "", 0), (2, None, "", 0), (3, "u", "é <", 3), (3, "u", "é <", 3), (4, "u", "<", 1)])
 
 
+def test_page_text_beside_the_longest_part():
+    long = "".join(f"<p>Paragraph {k} is long, has marks, and says what the others say, more or less.</p>" for k in range(9))
+    short = "<p>The second part is short, has marks, and says something else.</p>"
+    lines = re.findall("<p>(.*?)</p>", long)
+    end = re.findall("<p>(.*?)</p>", short)
+    menu = "<div><a href=/>Home</a></div>"
+    assert main_text(f"<body>{menu}<h1>Title</h1><p>A lead.</p><div>{long}</div>").split("\n") == ["Title", "A lead.", *lines]
+    assert main_text(f"<body>{menu}<div><h1>Title</h1></div><div>By A. Writer</div><div>{long}</div>").split("\n") == ["Title", "By A. Writer", *lines]
+    assert main_text(f"<body>{menu}<div><section>{long}</section><section>{short}</section></div>").split("\n") == lines + end
+    assert main_text(f"<body><article>{long}</article><article>{short}</article>").split("\n") == lines + end
+
+
 def test_pipeline_stages(spark):
     root = data_dir("odd")
     docs, sizes = spark.read.parquet(f"{root}/documents.parquet"), []

@@ -4,13 +4,14 @@ All text of an article hangs from few paths of tags, and there is much of it for
 node, with the punctuation of sentences; menus and notices have many nodes with little
 text. So text length and punctuation are summed by path, divided by the path's nodes,
 smoothed along the page, fused and held against a threshold. The element that encloses
-the nodes which pass is the article, short paragraphs and headings in it included.
+all nodes which pass is the article, short paragraphs and headings in it included. A title
+or lead often stands before that element, and is taken from there.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -29,6 +30,7 @@ _ASIDE = frozenset("nav footer aside form head script style noscript template sv
 _CLOSES_P = frozenset("address article aside blockquote center div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _LISTS = frozenset("ul ol dl table select body".split())
+_HEADINGS = ("h1", "h2")
 
 #: Words in an element's class, id or role that say it isn't part of an article.
 _ASIDE_NAMES = re.compile(
@@ -108,7 +110,7 @@ def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], str]]:
     return blocks
 
 
-def main_text(html: str | None, share: float = 0.8) -> str:
+def main_text(html: str | None) -> str:
     """The text of the page's article, one line for each block."""
     blocks = text_blocks(html or "")
     if not blocks:
@@ -124,19 +126,30 @@ def main_text(html: str | None, share: float = 0.8) -> str:
     fused = np.sqrt(ratio * smooth)
     # Long pages have many blocks of text; their mean is what menus and notices stay below.
     chosen = fused >= min(fused.mean(), fused.max() / 2)
-    inside = defaultdict(int)
-    for (_, elements, text), good in zip(blocks, chosen, strict=True):
-        for element in elements if good else ():
-            inside[element] += len(text)
-    # The innermost element with nearly all of the chosen text; an article element is one in any case.
-    article = max(element for element, size in inside.items() if size >= share * inside[0])
-    named = {e: p for path, elements, _ in blocks for e, p in zip(elements, path.split("/"), strict=True)}
-    home = next(x[1] for x in blocks if article in x[1])
-    around = [e for e in home[: home.index(article) + 1] if named[e] in ("article", "main")]
-    article = around[-1] if around else article
-    if named[article] in ("p", "li", "td", "pre", "blockquote") and len(home) > 1:
-        article = home[home.index(article) - 1]  # one long paragraph: what stands beside it belongs to it
-    return "\n".join(text for _, elements, text in blocks if article in elements)
+    first, last = np.flatnonzero(chosen)[[0, -1]]
+    # Elements are numbered along the page, so what encloses the first and the last encloses all between.
+    home = [a for a, b in zip(blocks[first][1], blocks[last][1], strict=False) if a == b]
+    tags = blocks[first][0].split("/")[: len(home)]
+    around = [k for k, tag in enumerate(tags) if tag in ("article", "main")]
+    if around:
+        home = home[: around[-1] + 1]
+    elif tags[-1] in ("p", "li", "td", "pre", "blockquote") and len(home) > 1:
+        home.pop()  # one long paragraph: what stands beside it belongs to it
+    inside = [k for k, (_, elements, _) in enumerate(blocks) if home[-1] in elements]
+    start, end = inside[0], inside[-1] + 1
+    own = [path.rsplit("/", 1)[-1] for path, _, _ in blocks]
+
+    def beside(k: int) -> bool:
+        return own[k] in ("p", *_HEADINGS) and blocks[k][1][-2] in home
+
+    if not around:
+        while start and beside(start - 1):
+            start -= 1
+        while end < len(blocks) and beside(end):
+            end += 1
+    if not any(tag in _HEADINGS for tag in own[start : first + 1]):
+        start = next((k for k in range(start - 1, -1, -1) if own[k] in _HEADINGS), start)
+    return "\n".join(text for _, _, text in blocks[start:end])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
