@@ -247,6 +247,19 @@ def test_page_text_beside_the_longest_part():
     assert main_text(f"<body><article>{long}</article><article>{short}</article>").split("\n") == lines + end
 
 
+@pytest.mark.parametrize(
+    "mark", ["class='content no-sidebar'", "class='elementor-widget'", 'style="overflow: hidden"', "class='widget'", 'title="a class=ad b"', "id=main-menu data-x='hidden'"]
+)
+def test_page_text_in_wrappers(mark):
+    lines = [f"Paragraph {k} is long, has marks, and says what the others say." for k in range(6)]
+    aside = "<div class='ad-slot top'>Buy now, buy a lot, today.</div><div class='site-footer'>All rights, and so on.</div>"
+    talk = "<div class='comments-area'>" + "<p>I disagree, and strongly so, with all of it.</p>" * 20 + "</div>"
+    body = "".join(f"<p>{x}</p>" for x in lines)
+    assert main_text(f"<body><div {mark}>{body}{aside}</div>{aside}").split("\n") == lines
+    assert main_text(f"<body><article>{body[: body.index('<p>', 1)]}<div {mark}>{body[body.index('<p>', 1) :]}</div></article>").split("\n") == lines
+    assert main_text(f"<body><div {mark}>{body}{talk}</div>{aside}").split("\n") == lines
+
+
 def test_pipeline_stages(spark):
     root = data_dir("odd")
     docs, sizes = spark.read.parquet(f"{root}/documents.parquet"), []

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from enum import IntEnum
 from html import unescape
 
 import numpy as np
@@ -20,42 +21,75 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-_MARK = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _SENTENCE = re.compile(r"[,.;:!?…。、]")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style title textarea iframe noframes xmp".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
-_ASIDE = frozenset("nav footer aside form head script style noscript template svg button select menu dialog object canvas audio video".split())
+_ASIDE = frozenset("nav footer aside head script style noscript template svg button select menu dialog object canvas audio video".split())
 _CLOSES_P = frozenset("address article aside blockquote center div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _LISTS = frozenset("ul ol dl table select body".split())
 _HEADINGS = ("h1", "h2")
 
-#: Words in an element's class, id or role that say it isn't part of an article.
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Names in an element's class, id or role that say it isn't part of an article.
+_ASIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related search share sharing sidebar social sponsored subscribe toolbar widget".split()
 )
+_TALK_NAMES = frozenset("comment comments disqus replies".split())
+#: Words that such a name can be joined with. With any other, as in no-sidebar, it says something else.
+_PLACES = frozenset("area bar block bottom box buttons container inner item items left links list main outer page posts primary right secondary section site slot top unit wrap wrapper".split())
 
 
-def _is_aside(tag: str, attributes: str, within: frozenset[str]) -> bool:
-    if tag in _ASIDE or (tag == "header" and not within & {"article", "main"}):
-        return True
+class Aside(IntEnum):
+    """Why an element isn't part of an article: its tag or that it is hidden, its name, or that readers talk there."""
+
+    NO = 0
+    NAMED = 1
+    TALK = 2
+    ALWAYS = 3
+
+
+def _aside(tag: str, attributes: str, within: list[str]) -> Aside:
+    if tag in _ASIDE or (tag == "header" and "article" not in within and "main" not in within):
+        return Aside.ALWAYS
     if tag in ("html", "body", "article", "main"):
-        return False
-    for name, value in _MARK.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name in ("class", "id", "role") and _ASIDE_NAMES.search(value)):
-            return True
-    return False
+        return Aside.NO
+    found = Aside.NAMED if tag == "form" else Aside.NO
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" or (name == "aria-hidden" and value == "true"):
+            return Aside.ALWAYS
+        for token in value.split() if name in ("class", "id", "role") else ():
+            words = {x for x in re.split("[_-]+", token) if x and not x.isdigit()} - _PLACES
+            if words and words <= _ASIDE_NAMES | _TALK_NAMES:
+                found = max(found, Aside.TALK if words & _TALK_NAMES else Aside.NAMED)
+    return found
+
+
+def _without_asides(blocks: list[tuple[str, tuple[int, ...], str]], asides: dict[int, Aside]) -> list[tuple[str, tuple[int, ...], str]]:
+    """Drop the text of elements named as asides, unless the article is in them: several blocks with most of the
+    page's sentences. Readers can write more than the author, so what they wrote stays only if it is all there is."""
+    if not asides:
+        return blocks
+    total, size, count = 0, Counter(), Counter()
+    for _, elements, text in blocks:
+        if _SENTENCE.search(text):
+            total += len(text)
+            for element in asides.keys() & elements:
+                size[element] += len(text)
+                count[element] += 1
+    dropped = {e for e, why in asides.items() if count[e] < 2 or (size[e] < total if why == Aside.TALK else 2 * size[e] <= total)}
+    return [x for x in blocks if dropped.isdisjoint(x[1])]
 
 
 def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], str]]:
     """Blocks of text outside asides: the path of tags, the enclosing elements' numbers, the text."""
     blocks, parts = [], []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, within an aside
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, within what is always left out
+    asides: dict[int, Aside] = {}
     made, at = 0, 0
 
     def end_block() -> None:
@@ -91,8 +125,8 @@ def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], str]]:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
             continue
-        aside = stack[-1][2] or _is_aside(tag, token[3], frozenset(x[0] for x in stack))
-        if tag in _INLINE and not (aside and not stack[-1][2]):
+        aside = Aside.ALWAYS if stack[-1][2] else _aside(tag, token[3], [x[0] for x in stack])
+        if tag in _INLINE and (stack[-1][2] or not aside):
             continue
         end_block()
         ends = _SIBLINGS.get(tag, {"p"} if tag in _CLOSES_P else ())
@@ -104,10 +138,14 @@ def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], str]]:
             elif stack[k][0] in _LISTS:
                 break
         made += 1
-        stack.append((tag, made, stack[-1][2] or _is_aside(tag, token[3], frozenset(x[0] for x in stack))))
+        # What it closed may have been an aside.
+        aside = Aside.ALWAYS if stack[-1][2] else _aside(tag, token[3], [x[0] for x in stack])
+        if aside in (Aside.NAMED, Aside.TALK):
+            asides[made] = aside
+        stack.append((tag, made, aside == Aside.ALWAYS))
     if not stack[-1][2]:
         end_block()
-    return blocks
+    return _without_asides(blocks, asides)
 
 
 def main_text(html: str | None) -> str:
