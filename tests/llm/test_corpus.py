@@ -198,6 +198,15 @@ def test_personal_data(spark, nothing):
     assert find_personal_data(nothing).count() == 0
 
 
+def test_words_that_disclose_from_afar(spark):
+    # A made-up address; the word stands far from it, and once without it.
+    rows = [(k, f"é orchid a b c d e f g h spy@home.example {k} orchid") for k in range(5)] + [(5, "an orchid, or an orchid here"), (6, None)]
+    rows += [(100 + k, f"é an a b c d e f g h or here {k}") for k in range(60)]
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == "email:25:41,term:2:8,term:44:50" and found[5] == "term:17:23"
+    assert not any(found[k] for k in found if k > 5)
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 16)).astype(np.float32)

@@ -3,20 +3,19 @@
 Addresses and numbers with a fixed form are found by pattern. A text without them can
 still tell whose they are, if it has words that elsewhere only stand beside them. How much
 a word discloses is measured in bits on the whole corpus: the information that word and
-value share where they occur together, as a share of the value's own information. Near
-its value, a word that discloses more than a threshold is reported too.
+value share where they occur in the same documents, as a share of the value's own
+information. A word that discloses more than a threshold is reported wherever it stands,
+also in documents without the value.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +31,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CHUNK = 1 << 20
 
-_FOUND = "row long, doc_id long, base array<string>, near array<struct<entity:long,term:long,at:string>>"
+#: Slots of a filter, and pairs that a task counts before it passes them on.
+_SLOTS = 1 << 24
+_PAIRS = 1 << 20
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -78,31 +78,90 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _beside(text: str, spans: list[tuple[str, int, int]], reach: int) -> list[tuple[str, int, int, int]]:
-    """Words up to ``reach`` words before or behind a span, outside all spans: the span's text, and the word's place."""
-    found = []
-    taken = sorted((a, b) for _, a, b in spans)
-    for _, start, end in spans:
-        cut = start
-        for _ in range(reach + 1):  # back over that many words
-            while cut > 0 and text[cut - 1].isspace():
-                cut -= 1
-            while cut > 0 and not text[cut - 1].isspace():
-                cut -= 1
-        before = [m.span() for m in _WORD.finditer(text, cut, start)][-reach:]
-        behind = [m.span() for m, _ in zip(_WORD.finditer(text, end), range(reach), strict=False)]
-        value = text[start:end]
-        found += [(value, a, b) for a, b in before + behind if not any(x < b and a < y for x, y in taken)]
-    return found
+def _words_outside(texts: pa.Array, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple]:
+    """For each text: itself, its spans by pattern, and hash, start and end of the wanted words outside them."""
+    _, offsets = text_bytes(texts)
+    for a, b in row_chunks(offsets, _CHUNK):
+        part = texts.slice(a, b - a)
+        data, own = text_bytes(part)
+        starts, ends, first = word_bounds(data, own, NOT_WHITE)
+        hashes = byte_hash(data)(starts, ends)
+        at = np.flatnonzero(wanted(hashes))
+        hashes, row = hashes[at].view(np.int64), np.searchsorted(first, at, side="right") - 1
+        points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))  # code points before each byte
+        starts, ends = points[starts[at]] - points[own[row]], points[ends[at]] - points[own[row]]
+        bounds = np.searchsorted(at, first)
+        for k, text in enumerate(part.to_pylist()):
+            spans, free = find_base(text), np.arange(bounds[k], bounds[k + 1])
+            for _, start, end in spans if len(free) else ():
+                free = free[(ends[free] <= start) | (starts[free] >= end)]
+            yield text, spans, hashes[free], starts[free], ends[free]
+
+
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """A table of fixed size that is true in the slots of all given hashes, and so of few others."""
+    table = np.zeros(_SLOTS, bool)
+    slots = hashes.select(F.pmod(F.col(hashes.columns[0]), F.lit(_SLOTS)).cast("int").alias("slot")).distinct()
+    table[slots.toArrow()["slot"].to_numpy()] = True
+    return table
+
+
+def _disclosing_terms(texts: DataFrame, threshold: float, least_docs: int) -> np.ndarray:
+    """Sorted hashes of the words that disclose a value."""
+
+    def find_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_hash(v) for text in batch.column("text").to_pylist() for v in {text[a:b] for _, a, b in find_base(text)}]
+            yield pa.RecordBatch.from_pydict({"entity": pa.array(found, pa.int64())})
+
+    values = texts.mapInArrow(find_values, "entity long").groupBy("entity").agg(F.count("*").alias("n_value"))
+    values = values.where(F.col("n_value") >= least_docs).checkpoint()
+    most = values.agg(F.max("n_value")).first()[0]
+    if most is None:
+        return np.zeros(0, np.int64)
+    every = float(texts.count())
+    # A word in more documents than this can't disclose enough of any value, even if it occurs with all of it.
+    limit = every ** (1 - threshold) * most**threshold * (1 + 1e-9)
+    counts = _document_counts(texts).where(F.col("n_term").between(least_docs, limit)).checkpoint()
+    sent = texts.sparkSession.sparkContext.broadcast((_filter(values), _filter(counts)))
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some_values, some_terms = sent.value
+        entities, terms, size = [], [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            pairs = pa.table({"entity": np.concatenate(entities), "term": np.concatenate(terms)})
+            pairs = pairs.group_by(["entity", "term"], use_threads=False).aggregate([([], "count_all")])
+            yield from pairs.select(["entity", "term", "count_all"]).rename_columns(["entity", "term", "both"]).to_batches()
+
+        for batch in batches:
+            for text, spans, words, _, _ in _words_outside(batch.column("text"), lambda x: some_terms[x % U64(_SLOTS)]):
+                words = np.unique(words) if spans else words[:0]
+                for value in {_hash(text[a:b]) for _, a, b in spans} if len(words) else ():
+                    if some_values[value % _SLOTS]:
+                        entities.append(np.full(len(words), value))
+                        terms.append(words)
+                        size += len(words)
+                if size > _PAIRS:
+                    yield from counted()
+                    entities, terms, size = [], [], 0
+        if size:
+            yield from counted()
+
+    together = texts.mapInArrow(pair, "entity long, term long, both long").groupBy("entity", "term").agg(F.sum("both").alias("both"))
+    together = together.where(F.col("both") >= least_docs).join(values, "entity").join(counts, "term")
+    shared = F.log(every * F.col("both") / (F.col("n_value") * F.col("n_term")))
+    found = together.where(shared >= threshold * F.log(every / F.col("n_value"))).select("term").distinct()
+    return np.sort(found.toArrow()["term"].to_numpy())
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.9, least_docs: int = 3, reach: int = 5) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = 0.9, least_docs: int = 3) -> DataFrame:
     """Report personal data in whole texts.
 
     By pattern: e-mail addresses, IP addresses (parts up to 255), card numbers (13 to 19
     digits with a valid check digit) and phone numbers (a plus sign and 9 to 15 digits).
-    Besides, as kind ``term``, words up to ``reach`` words from such a value, if they occur
-    near it in ``least_docs`` documents or more and disclose ``threshold`` of it or more.
+    Besides, as kind ``term``, every occurrence of a word that shares ``least_docs`` documents
+    or more with such a value and discloses ``threshold`` of it or more, in all documents.
     With p(x) the share of all documents that have x, a word w discloses of a value v
     log(p(v, w) / p(v) p(w)) / -log p(v): 1 if it occurs with that value only, 0 if by chance.
 
@@ -114,58 +173,28 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, least_docs: int
     ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sent = docs.sparkSession.sparkContext.broadcast(_disclosing_terms(texts.select("text"), threshold, least_docs))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            base, near = [], []
-            for text in batch.column("text").to_pylist():
-                spans = find_base(text)
-                base.append([f"{k}:{a}:{b}" for k, a, b in spans])
-                words = [(_hash(v), _term(text[a:b]), f"{a}:{b}") for v, a, b in _beside(text, spans, reach)] if spans else []
-                near.append([{"entity": v, "term": t, "at": at} for v, t, at in words])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(row, row + len(base))),
-                    batch.column("doc_id"),
-                    pa.array(base, pa.list_(pa.string())),
-                    pa.array(near, pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("at", pa.string())]))),
-                ],
-                names=["row", "doc_id", "base", "near"],
-            )
-            row += len(base)
+    def disclosing(hashes: np.ndarray) -> np.ndarray:
+        terms, hashes = sent.value, hashes.view(np.int64)
+        if not len(terms):
+            return np.zeros(len(hashes), bool)
+        return terms[np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)] == hashes
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInArrow(find, _FOUND).checkpoint()
-    near = found.where("size(near) > 0").select("row", F.inline("near"))
-    together = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("both")).where(F.col("both") >= least_docs)
-    values = near.groupBy("entity").agg(F.count_distinct("row").alias("n_value"))
-    every = F.lit(float(found.count()))
-    shared = F.log(every * F.col("both") / (F.col("n_value") * F.col("n_term")))
-    revealing = (
-        together.join(values, "entity").join(_document_counts(texts), "term").where(shared >= threshold * F.log(every / F.col("n_value"))).select("entity", "term")
-    )
-    terms = near.join(revealing, ["entity", "term"]).groupBy("row").agg(F.collect_set("at").alias("terms"))
-
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            base = [list(x) for x in frame["base"]]
-            extra = [sorted(x, key=lambda s: int(s.split(":")[0])) if x is not None else [] for x in frame["terms"]]
-            out = pd.DataFrame({"doc_id": frame["doc_id"]})
-            for kind in KINDS[:4]:
-                out[f"n_{kind}"] = [sum(s.startswith(kind) for s in x) for x in base]
-            out["base_sha256"] = [hashlib.sha256(",".join(x).encode()).hexdigest() for x in base]
-            out["spans"] = [",".join(x + [f"term:{s}" for s in y]) for x, y in zip(base, extra, strict=True)]
-            yield out
-
-    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
-    return found.drop("near").join(terms, "row", "left").mapInPandas(write, schema)
-
-
-def _term(word: str) -> int:
-    """The same hash that :func:`_document_counts` gives a word."""
-    data = np.frombuffer(word.encode(), np.uint8)
-    return int(byte_hash(data)(np.array([0]), np.array([len(data)])).view(np.int64)[0])
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, digests, spans = [[] for _ in KINDS[:4]], [], []
+            for _, found, _, starts, ends in _words_outside(batch.column("text"), disclosing):
+                base = [f"{k}:{a}:{b}" for k, a, b in found]
+                for kind, count in zip(KINDS, counts, strict=False):
+                    count.append(sum(k == kind for k, _, _ in found))
+                digests.append(hashlib.sha256(",".join(base).encode()).hexdigest())
+                spans.append(",".join(base + [f"term:{a}:{b}" for a, b in zip(starts, ends, strict=True)]))
+            columns = [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in counts), pa.array(digests, pa.string()), pa.array(spans, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *(f"n_{k}" for k in KINDS[:4]), "base_sha256", "spans"])
+
+    return texts.mapInArrow(write, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
 def _document_counts(texts: DataFrame) -> DataFrame:
