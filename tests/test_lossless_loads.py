@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import analytics, cards, delimited, sensors, silver, zones
 from vitrine.plans import connectors
-from vitrine.sources import catalog
+from vitrine.sources import catalog, raw_json
 
 RAW = zones.RAW_LISTING_SCHEMA
 NOW = dt.datetime(2026, 6, 3)
@@ -108,3 +108,19 @@ def test_price_alerts_and_brand_shares(spark):
     shares = spark.createDataFrame(listed, "data_collect date, category string, name_mark string, v string").withColumn("value", F.col("v").cast("decimal(12,2)"))
     assert [(r.name_mark, r.listings, r.share, r.median_price and str(r.median_price)) for r in analytics.brand_share_daily(shares).orderBy("name_mark").collect()] == [
         (None, 1, 0.25, None), ("A", 3, 0.75, "10.00")]
+
+
+def test_large_site_day_is_landed_by_several_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, root = spark.conf.get(size), tempfile.mkdtemp(prefix="landing-") + "/raw"
+    listings = spark.range(0, 20_000, 1, 8).selectExpr(
+        "'kabum' AS site", "DATE'2026-06-03' AS data_collect", "'memoria-ram' AS category", "sha2(string(id), 256) AS name", "'R$ 1,00' AS value", "string(id) AS link"
+    )
+    spark.conf.set(size, "100k")
+    try:
+        raw_json.land_listings(listings, root)
+    finally:
+        spark.conf.set(size, before)
+    landed = raw_json.read_landed(spark, root)
+    assert landed.select("name", "link").exceptAll(listings.select("name", "link")).isEmpty() and landed.count() == 20_000
+    assert len(landed.inputFiles()) > 1

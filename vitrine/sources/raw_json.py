@@ -3,7 +3,8 @@
 Landed files sit under ``<root>/site_dir=<site>/day_dir=<site>_<yyyy-MM-dd>/``, so
 the site and the day stay recoverable from the path alone, as the cleaning step
 expects. JSON Lines (not one array per file) lets Spark split large days across
-tasks. A rerun overwrites only the site-days it writes.
+tasks, and large days are written by several. A rerun overwrites only the site-days it
+writes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def land_listings(listings: DataFrame, root: str) -> None:
         "category", "name", "value", "link",
     )
     (
-        out.repartition("site_dir", "day_dir")
+        out.hint("rebalance", "site_dir", "day_dir")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("site_dir", "day_dir")
