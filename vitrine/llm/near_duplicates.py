@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import connected_components
+from vitrine.llm.blocks import spread
+from vitrine.llm.components import connected_components, spanning_links
 from vitrine.llm.text_arrays import NOT_WHITE, U64, byte_hash, lower_table, mix, row_chunks, text_bytes, word_bounds, word_run_hash
 from vitrine.session import ensure_checkpoint_dir
 
@@ -118,7 +119,7 @@ def _pairs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidates(classes: DataFrame, buckets: int) -> DataFrame:
-    """Links from each class of equal sets to the smallest id that it shares a band with."""
+    """Links that connect classes of equal sets as shared bands do."""
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,13 +133,13 @@ def _candidates(classes: DataFrame, buckets: int) -> DataFrame:
             cuts = np.searchsorted(bucket[by], np.arange(buckets + 1, dtype=U64))
             filled = np.flatnonzero(np.diff(cuts))
             cut = lambda x: pa.array([x[by[cuts[k] : cuts[k + 1]]].tobytes() for k in filled], pa.binary())
-            own = [pairs.tobytes()] + [b""] * (len(filled) - 1)
+            own = [spanning_links(pairs).tobytes()] + [b""] * (len(filled) - 1)
             yield pa.RecordBatch.from_pydict({"bucket": filled.astype(np.int32), "keys": cut(keys), "ids": cut(ids), "pairs": pa.array(own, pa.binary())})
 
     def settle(table: pa.Table) -> pa.Table:
         keys, ids, pairs = (b"".join(table[x].to_pylist()) for x in ("keys", "ids", "pairs"))
         found, _ = _pairs(np.frombuffer(keys, U64), np.frombuffer(ids, np.int64))
-        found = np.concatenate((found, np.frombuffer(pairs, np.int64).reshape(-1, 2)))
+        found = spanning_links(np.concatenate((found, np.frombuffer(pairs, np.int64).reshape(-1, 2))))
         return pa.table([found[:, 0], found[:, 1]], schema=_LINKS)
 
     return classes.select("id", "bands").mapInArrow(announce, _BANDS).groupBy("bucket").applyInArrow(settle, "a long, b long").distinct()
@@ -147,15 +148,21 @@ def _candidates(classes: DataFrame, buckets: int) -> DataFrame:
 def link_sets(rows: np.ndarray, shingles: np.ndarray, n_rows: int, percent: int) -> np.ndarray:
     """A component number for each row: rows are linked if their sets' similarity is ``percent`` or more.
 
-    A row is compared with all others by the lists of rows that have its shingles. The rows
-    of the largest component need not ask: every other row has asked about them.
+    Similar sets share at least one of their rarest shingles, if enough of these are taken
+    that fewer than ``percent`` of the set are left. So a row is compared only with rows
+    that have one of these among their own rarest, and that it is not connected with yet.
+    The rows of the largest component need not ask: every other row has asked about them.
     """
     size = np.bincount(rows, minlength=n_rows)
     code = np.unique(shingles, return_inverse=True)[1]
-    holders = rows[np.argsort(code, kind="stable")]
-    until = np.concatenate(([0], np.cumsum(np.bincount(code))))
     begin = np.searchsorted(rows, np.arange(n_rows + 1))
-    part, asked = np.arange(n_rows), np.zeros(n_rows, bool)
+    by = np.lexsort((code, np.bincount(code)[code], rows))
+    rare = np.arange(len(rows)) - begin[rows] < (size + (-percent * size) // 100 + 1)[rows]
+    rare_rows, rare_code = rows[rare], code[by][rare]
+    rare_begin = np.searchsorted(rare_rows, np.arange(n_rows + 1))
+    holders = rare_rows[np.argsort(rare_code, kind="stable")]
+    until = np.concatenate(([0], np.cumsum(np.bincount(rare_code, minlength=code.max(initial=-1) + 1))))
+    part, asked, own = np.arange(n_rows), np.zeros(n_rows, bool), np.zeros(len(until), bool)
     while True:
         largest = np.bincount(part, minlength=n_rows).argmax()
         waiting = np.flatnonzero(~asked & (part != largest))
@@ -163,14 +170,19 @@ def link_sets(rows: np.ndarray, shingles: np.ndarray, n_rows: int, percent: int)
             return part
         for row in waiting[:256]:
             asked[row] = True
-            own = code[begin[row] : begin[row + 1]]
-            many = until[own + 1] - until[own]
-            at = np.repeat(until[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            others, common = np.unique(holders[at], return_counts=True)
+            wanted = rare_code[rare_begin[row] : rare_begin[row + 1]]
+            others = np.unique(holders[spread(until[wanted], until[wanted + 1] - until[wanted])])
+            others = others[part[others] != part[row]]
+            if not len(others):
+                continue
+            own[code[begin[row] : begin[row + 1]]] = True
+            shared = np.append(0, np.cumsum(own[code[spread(begin[others], size[others])]]))
+            ends = np.cumsum(size[others])
+            common = shared[ends] - shared[ends - size[others]]
+            own[code[begin[row] : begin[row + 1]]] = False
             near = others[100 * common >= percent * (size[row] + size[others] - common)]
-            parts = np.unique(part[near])
-            if len(parts) > 1:
-                part[np.isin(part, parts)] = parts[0]
+            if len(near):
+                part[np.isin(part, part[near])] = part[row]
 
 
 def _verified(docs: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
