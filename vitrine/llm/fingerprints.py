@@ -31,7 +31,7 @@ COUNT_BINS = 1 << 18
 TASK_ENTRIES = 500_000
 
 _CHUNK = 1 << 20
-_SLICES = 16
+_SLICES = 256
 _LOWER = lower_table()
 _STEP = 0x9E3779B97F4A7C15
 #: For each value of a byte, a vote of 1 or -1 on each of its bits.
@@ -73,7 +73,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
             for a, b in row_chunks(offsets, _CHUNK):
                 total += np.bincount(_bins(distinct_words(batch.column("text").slice(a, b - a))[1]), minlength=COUNT_BINS)
         if rows:
-            parts = [x.tobytes() for x in np.split(total, _SLICES)]
+            parts = [x.tobytes() for x in np.split(total.astype(np.int32), _SLICES)]
             yield pa.RecordBatch.from_pydict({"slice": pa.array(range(_SLICES), pa.int32()), "counts": parts, "rows": pa.array([rows] * _SLICES, pa.int64())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for row in batch.to_pylist():
                 own = sums.setdefault(row["slice"], [np.zeros(COUNT_BINS // _SLICES, np.int64), 0])
-                own[0] += np.frombuffer(row["counts"], np.int64)
+                own[0] += np.frombuffer(row["counts"], np.int32)
                 own[1] += row["rows"]
         if sums:
             yield pa.RecordBatch.from_pydict({"slice": pa.array(sums, pa.int32()), "counts": [x.tobytes() for x, _ in sums.values()], "rows": pa.array([n for _, n in sums.values()], pa.int64())})
