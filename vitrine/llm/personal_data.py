@@ -61,13 +61,19 @@ def _digits(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
 
+def _part(digits: str) -> int:
+    """The number in a part of an address, whatever the zeros ahead of it; 1000 stands for all larger ones."""
+    digits = digits.lstrip("0")
+    return int(digits or 0) if len(digits) < 4 else 1000
+
+
 def find_base(text: str | None) -> list[tuple[str, int, int]]:
     """Spans of addresses and numbers by kind, then place; ends are exclusive."""
     text = text or ""
     found = [("email", *x) for x in _emails(text)]
     if not _DIGIT.search(text):
         return found
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_part(p) <= 255 for p in m[0].split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() > 12 and 13 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
