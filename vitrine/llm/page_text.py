@@ -20,8 +20,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+# A quote holds a tag open only where a value begins.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?""")
 _SENTENCE = re.compile(r"[,.;:!?…。、]")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -91,6 +92,9 @@ def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], str]]:
     stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, within what is always left out
     asides: dict[int, Aside] = {}
     made, at = 0, 0
+    # Behind the last > no tag ends, so none is looked for.
+    last = html.rfind(">") + 1
+    html = html[:last] + html[last:].partition("<!--")[0]
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -99,7 +103,7 @@ def text_blocks(html: str) -> list[tuple[str, tuple[int, ...], str]]:
             blocks.append(("/".join(x[0] for x in stack), tuple(x[1] for x in stack), text))
 
     while at < len(html):
-        token = _TOKEN.search(html, at)
+        token = _TOKEN.search(html, at, last)
         text_end = token.start() if token else len(html)
         if not stack[-1][2]:
             parts.append(html[at:text_end])
