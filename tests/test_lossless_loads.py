@@ -39,7 +39,7 @@ def test_load_keeps_long_titles_and_large_prices(spark):
     assert report == [("tb_fact_memory", dt.date(2026, 6, 1), 1, 1)]
     stored = spark.table(f"{db}.tb_fact_memory").first()
     assert len(stored.memory_name) > 300 and str(stored.value) == "123456789.50"
-    assert spark.read.parquet(f"{out}/_dropped/tb_fact_memory").count() == 1
+    assert spark.read.parquet(f"{out}/_dropped").where("fact_table = 'tb_fact_memory'").count() == 1
 
 
 def test_days_load_one_by_one(spark):
@@ -49,7 +49,7 @@ def test_days_load_one_by_one(spark):
     db = new_warehouse(spark)
     zones.load_dimensions(spark, db, out)
     for day, n in ((1, 1), (2, 2)):
-        assert rows(zones.load_facts(spark, db, out, day=f"2026-06-0{day}")) == [("tb_fact_memory", dt.date(2026, 6, day), n, 0)]
+        assert rows(zones.load_facts(spark, db, out, days=[dt.date(2026, 6, day)])) == [("tb_fact_memory", dt.date(2026, 6, day), n, 0)]
     assert sorted(r.id_memory for r in spark.table(f"{db}.tb_fact_memory").collect()) == [1, 2, 3]
 
 

@@ -50,6 +50,25 @@ def with_sequential_keys(df: DataFrame, key: str, order_cols, first_key) -> Data
     )
 
 
+def numbered_by_group(df: DataFrame, group: str, position: str) -> DataFrame:
+    """Add each row's position among those of its ``group``, from 0, in no particular order.
+
+    Rows are sorted within their partitions only and checkpointed, so no row moves, and all
+    readers of the result see the same numbers.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.sortWithinPartitions(group).checkpoint().withColumns({
+        "__part": F.spark_partition_id(),
+        "__pos": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
+    })
+    # A row for each partition and group: the earlier groups of the partition come off, the
+    # group's rows in earlier partitions are added.
+    counts = stored.groupBy("__part", group).agg(F.count("*").alias("__n"))
+    earlier = lambda by, order: F.coalesce(F.sum("__n").over(Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shift = counts.select("__part", group, (earlier(group, "__part") - earlier("__part", group)).alias("__shift"))
+    return stored.join(F.broadcast(shift), ["__part", group]).withColumn(position, F.col("__pos") + F.col("__shift")).drop("__part", "__pos", "__shift")
+
+
 def max_key(df: DataFrame, column: str) -> int:
     """Largest existing key, 0 for an empty table (a single scalar reaches the driver)."""
     value = df.agg(F.max(column)).first()[0]

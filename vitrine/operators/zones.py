@@ -8,6 +8,7 @@ Silver layout under a root folder, every dataset partitioned by site and day:
   told apart by ``table_name``
 * ``_quarantine`` - raw rows that reach no product table, with the reason, by day
 * ``_manifest`` - rows written per site, day and table, written last
+* ``_dropped`` - product rows that the warehouse load could not key, by day
 
 Writes use dynamic partition overwrite, so a rerun replaces the site-days of its input
 and leaves every other day alone. A partition is only replaced if something is written to
@@ -17,7 +18,7 @@ a site-day that has become empty then holds nothing else.
 
 from __future__ import annotations
 
-from functools import reduce
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,9 +99,13 @@ def build_silver_zone(raw: DataFrame, silver_root: str) -> DataFrame:
 def create_star_schema(spark: SparkSession, database: str, whole_values: bool = False) -> None:
     """Create the three dimensions and four facts when absent; existing tables keep
     their columns, types and rows. With ``whole_values`` new tables take every silver value
-    as it is, instead of the warehouse's widths."""
+    as it is, instead of the warehouse's widths, and facts are stored by day for :func:`load_facts`."""
     for table, columns in catalog.STAR_SCHEMA.items():
-        catalog.create_table_if_absent(spark, database, table, catalog.widened(columns) if whole_values else columns)
+        if whole_values:
+            by = "datacolect" if table.startswith("tb_fact_") else None
+            catalog.create_table_if_absent(spark, database, table, catalog.widened(columns), by)
+        else:
+            catalog.create_table_if_absent(spark, database, table, columns)
 
 
 def load_dimensions(spark: SparkSession, database: str, silver_root: str) -> None:
@@ -128,29 +133,40 @@ def load_dimensions(spark: SparkSession, database: str, silver_root: str) -> Non
     catalog.append_by_name(brands.where("is_new"), f"{db}.tb_dim_mark")
 
 
-def load_facts(spark: SparkSession, database: str, silver_root: str, day: str | None = None) -> DataFrame:
-    """Key and append the four fact tables, for one ``day`` (``yyyy-MM-dd``) or for all.
+def load_facts(spark: SparkSession, database: str, silver_root: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Key the silver rows of ``days``, or of all, and add them to the four fact tables.
 
-    Returns per fact table and day the rows appended and the rows dropped because their
-    brand is NULL; the latter are kept under ``_dropped/<fact table>`` in the silver root.
+    A day's facts are one partition of each table, so loading a day again replaces it. A
+    brand name that the dimension lists several times stands for its smallest key. Returns
+    per fact table and day the rows loaded and the rows dropped because their brand is NULL;
+    the latter are kept under ``_dropped`` in the silver root.
     """
-    ensure_checkpoint_dir(spark)
-    brands = spark.table(f"{database}.tb_dim_mark").select("id_mark", "name_mark")
-    reports = []
+    products = spark.read.parquet(f"{silver_root}/products")
+    if days is None:
+        days = [x[0] for x in products.select("data_collect").distinct().collect()]
+    by_name = {t.silver_name: t for t in silver.PRODUCT_TABLES}
+    table_of = lambda value: F.coalesce(*[F.when(F.col("table_name") == name, F.lit(value(t))) for name, t in by_name.items()])
+    brands = spark.table(f"{database}.tb_dim_mark").groupBy("name_mark").agg(F.min("id_mark").alias("id_mark_fk"))
+    dated = F.col("data_collect").isin([x for x in days if x is not None])
+    wanted = dated | F.col("data_collect").isNull() if None in days else dated
+    rows = products.where(wanted & F.col("table_name").isNotNull()).join(brands, "name_mark", "left")
+    rows = rows.withColumns({
+        "fact_table": table_of(lambda t: t.fact_table),
+        "datacolect": F.date_format("data_collect", "yyyy-MM-dd"),
+        "id_category_fk": table_of(lambda t: t.category_key).cast("bigint"),
+        "id_site_fk": site_key_from_link(F.col("uri")),
+    })
+    known = F.col("id_mark_fk").isNotNull()
+    keyed = keys.numbered_by_group(rows.withColumn("target", F.when(known, F.col("fact_table")).otherwise("")), "target", "position")
+
+    texts = [f"{d:%Y-%m-%d}" for d in days if d is not None]
+    marked = spark.createDataFrame([(x,) for x in texts], "datacolect string")
+    dropped = keyed.where(~known).drop("target", "position")
+    _overwrite(marked.unionByName(dropped, allowMissingColumns=True), f"{silver_root}/_dropped", "datacolect")
     for table in silver.PRODUCT_TABLES:
-        rows = read_product(spark, silver_root, table)
-        if day is not None:
-            rows = rows.where(F.col("data_collect") == F.lit(day).cast("date"))
-        rows = rows.join(brands, "name_mark", "left").select(
-            *table.fact_columns, "value", "uri", F.date_format("data_collect", "yyyy-MM-dd").alias("datacolect"),
-            F.lit(table.category_key).cast("bigint").alias("id_category_fk"),
-            site_key_from_link(F.col("uri")).alias("id_site_fk"), F.col("id_mark").alias("id_mark_fk"),
-        ).checkpoint()
-        known = F.col("id_mark_fk").isNotNull()
-        _overwrite(rows.where(~known), f"{silver_root}/_dropped/{table.fact_table}", "datacolect")
         target = f"{database}.{table.fact_table}"
         first = keys.max_key(spark.table(target), table.fact_key) + 1
-        catalog.append_by_name(keys.with_sequential_keys(rows.where(known), table.fact_key, (), first), target)
-        reports.append(rows.groupBy(F.lit(table.fact_table).alias("fact_table"), F.to_date("datacolect").alias("datacolect")).agg(
-            F.count_if(known).alias("rows_loaded"), F.count_if(~known).alias("rows_dropped")))
-    return reduce(DataFrame.unionByName, reports)
+        facts = keyed.where(F.col("target") == table.fact_table)
+        catalog.replace_partitions(facts.withColumn(table.fact_key, F.col("position") + first), target, "datacolect", texts)
+    return keyed.groupBy("fact_table", F.to_date("datacolect").alias("datacolect")).agg(
+        F.count_if(known).alias("rows_loaded"), F.count_if(~known).alias("rows_dropped"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import cards, zones
+from vitrine.operators import cards, daily_loads, lake, zones
 from vitrine.sources import catalog, raw_json
 from vitrine.sources.tables import read_table, table_path
 from vitrine.session import new_run_dir
@@ -43,6 +43,16 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, _raw(spark, root), read_table(spark, root, "brand_marks"), run)
 
 
+def run_daily_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Build the silver zone and load each of its days whose silver output the lake reports
+    as complete; returns one row per day with its action and counts."""
+    run = new_run_dir(spark, "daily_loads")
+    zones.build_silver_zone(_raw(spark, root), f"{run}/silverzone")
+    db = _warehouse(spark, run, read_table(spark, root, "brand_marks"))
+    gate = lake.load_gate(read_table(spark, root, "lake_objects"))
+    return daily_loads.run_daily_loads(spark, db, f"{run}/silverzone", gate)
+
+
 def pages_to_facts(spark: SparkSession, root: str) -> DataFrame:
     """Stored listing pages end to end: extract cards, land raw JSON, build the
     silver zone and load the star schema; returns the load report."""

@@ -41,9 +41,11 @@ def create_database(spark: SparkSession, location: str, prefix: str = "vitrine")
     return name
 
 
-def create_table_if_absent(spark: SparkSession, database: str, table: str, columns) -> None:
+def create_table_if_absent(spark: SparkSession, database: str, table: str, columns, partition: str | None = None) -> None:
+    """Create a Parquet table. With ``partition``, :func:`replace_partitions` can write to it."""
     cols = ", ".join(f"`{c}` {t}" for c, t in columns)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) USING parquet")
+    by = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})" if partition else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) USING parquet{by}")
 
 
 def register_external(spark: SparkSession, database: str, table: str, path: str) -> None:
@@ -88,3 +90,17 @@ def append_by_name(df: DataFrame, table: str) -> None:
     """Append rows to a catalog table, matching columns by name."""
     columns = df.sparkSession.table(table).columns
     df.select(*columns).write.insertInto(table)
+
+
+def replace_partitions(df: DataFrame, table: str, column: str, values: list[str]) -> None:
+    """Write ``df`` to a table partitioned by ``column``, in place of what its partitions
+    ``values`` held. Other partitions stay. Rows of ``df`` lie in these partitions."""
+    spark = df.sparkSession
+    columns = spark.table(table).columns
+    df.select(*columns).hint("rebalance", column).write.insertInto(table, overwrite=True)
+    # Partitions that no row went to were not touched by this write.
+    emptied = set(values) - {x[0] for x in df.select(column).distinct().collect()}
+    stored = {x[0].partition("=")[2] for x in spark.sql(f"SHOW PARTITIONS {table}").collect()} if emptied else set()
+    for value in sorted(emptied & stored):
+        nothing = ", ".join(["NULL"] * (len(columns) - 1))
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({column} = '{value}') SELECT {nothing} WHERE false")
