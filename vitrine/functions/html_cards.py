@@ -200,6 +200,20 @@ def extract(html, layout: str):
     return list(LAYOUTS[layout](parse(html)))
 
 
+def extract_all(html, layouts):
+    """Cards of one page in several layouts, each with the number of its layout in the list.
+
+    A layout is a name in ``LAYOUTS`` or a function that gets the page's source and returns
+    (position, title, price text, link) for each card. The page is parsed once.
+    """
+    root = None
+    for number, layout in enumerate(layouts if html is not None else ()):
+        if not callable(layout):
+            root = parse(html) if root is None else root
+        for card in layout(html) if callable(layout) else LAYOUTS[layout](root):
+            yield (number, *card)
+
+
 def card_count(html, site: str) -> int:
     """How many cards the page holds in its shop's layouts (kabum: article and
     legacy cards; pichau: grid candidates)."""

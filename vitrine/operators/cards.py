@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from vitrine.functions import html_cards
 from vitrine.functions.prices import PRICE_TYPE
+from vitrine.operators.clean import PRODUCT_CATEGORIES
 from vitrine.session import ensure_checkpoint_dir
 
 CARD_SCHEMA = (
@@ -100,7 +101,8 @@ class SiteAdapter:
     ``slugs`` maps a category (compared ignoring case) to the shop's URL slug;
     other categories get ``default_slug``. ``layouts`` lists (layout, price rule)
     pairs whose cards become raw listings; the price rule turns the card's price
-    text into the raw listing's value text.
+    text into the raw listing's value text. A new shop brings its own layout as a function
+    (see ``html_cards.extract_all``), so none has to be added to the library.
     """
 
     site: str
@@ -111,7 +113,8 @@ class SiteAdapter:
     default_slug: str
     layouts: tuple = field(default_factory=tuple)
 
-    def frontier(self, categories: DataFrame) -> DataFrame:
+    def frontier(self, categories: DataFrame, *keep: str) -> DataFrame:
+        """The shop's listing pages for each row of ``categories``, whose columns ``keep`` stay."""
         lowered = F.lower(F.col("category"))
         slug = F.lit(self.default_slug)
         for cat, s in reversed(list(self.slugs.items())):
@@ -120,8 +123,8 @@ class SiteAdapter:
         head = head.replace("{host}", self.host)
         before, after = head.split("{slug}")
         page = F.explode(F.sequence(F.lit(1), F.lit(self.pages))).alias("page_no")
-        return categories.select(F.lit(self.site).alias("site"), "category", slug.alias("slug"), page).select(
-            "site", "category", F.col("page_no").cast(IntegerType()).alias("page_no"),
+        return categories.select(*keep, F.lit(self.site).alias("site"), "category", slug.alias("slug"), page).select(
+            *keep, "site", "category", F.col("page_no").cast(IntegerType()).alias("page_no"),
             F.concat(F.lit(before), F.col("slug"), F.lit(after), F.col("page_no").cast("string"), F.lit(tail)).alias("url"),
         )
 
@@ -164,6 +167,32 @@ def _reais(digits):
     return F.regexp_replace(padded, r"^(\d+)(\d\d)$", "$1.$2")
 
 
+def _adapter_cards(pages: DataFrame, adapter: SiteAdapter) -> DataFrame:
+    """The shop's cards in all of its layouts; each page is parsed once."""
+    layouts = [layout for layout, _ in adapter.layouts]
+
+    def run(batches):
+        for pdf in batches:
+            rows = [(page_id, day, category, *card) for page_id, day, category, html in pdf.itertuples(index=False, name=None)
+                    for card in html_cards.extract_all(html, layouts)]
+            yield pd.DataFrame(rows, columns=["page_id", "data_collect", "category", "layout", "card_pos", "name", "price_text", "link"])
+
+    chosen = pages.where((F.col("site") == adapter.site) & F.col("html").isNotNull()).select(*_PAGE_COLUMNS)
+    return chosen.mapInPandas(run, f"{CARD_SCHEMA}, layout int")
+
+
+def card_function(adapter: SiteAdapter):
+    """The shop's extractors as a table function: once registered, SQL joins pages with it by
+    ``LATERAL name(html)`` and gets a row for each card."""
+    layouts = [layout for layout, _ in adapter.layouts]
+
+    class Cards:
+        def eval(self, html: str):
+            yield from html_cards.extract_all(html, layouts)
+
+    return F.udtf(Cards, returnType="layout int, card_pos int, name string, price_text string, link string")
+
+
 def raw_listings_from_pages(pages: DataFrame, adapters=SITE_ADAPTERS) -> DataFrame:
     """Raw listings in the shared schema (site, data_collect, page_id, card_pos,
     category, name, value, link) from every adapter's layouts.
@@ -174,14 +203,31 @@ def raw_listings_from_pages(pages: DataFrame, adapters=SITE_ADAPTERS) -> DataFra
     ensure_checkpoint_dir(pages.sparkSession)
     found = []
     for adapter in adapters:
-        for layout, rule in adapter.layouts:
-            price, link = F.col("price_text"), F.col("link")
-            found.append(extract_cards(pages, adapter.site, layout).select(
-                F.lit(adapter.site).alias("site"), "data_collect", "page_id", "card_pos", "category", "name",
-                (_reais(price) if rule == "centavos" else price).alias("value"),
-                F.when(link.startswith("/"), F.concat(F.lit(adapter.host), link)).otherwise(link).alias("link"),
-            ))
+        price, link = F.col("price_text"), F.col("link")
+        in_centavos = F.col("layout").isin([k for k, (_, rule) in enumerate(adapter.layouts) if rule == "centavos"])
+        found.append(_adapter_cards(pages, adapter).select(
+            F.lit(adapter.site).alias("site"), "data_collect", "page_id", "card_pos", "category", "name",
+            F.when(in_centavos, _reais(price)).otherwise(price).alias("value"),
+            F.when(link.startswith("/"), F.concat(F.lit(adapter.host), link)).otherwise(link).alias("link"),
+        ))
     cards = reduce(DataFrame.unionByName, found).checkpoint()
     fetches = pages.join(cards.select("page_id").distinct(), "page_id", "left_semi")
     last = fetches.groupBy("site", "category", "page_no", "data_collect").agg(F.max(F.struct("fetched_at", "page_id")).alias("last"))
     return cards.join(last.select("last.page_id"), "page_id", "left_semi").select(*cards.columns)
+
+
+def crawl_coverage(pages: DataFrame, adapters=SITE_ADAPTERS) -> DataFrame:
+    """What became of every page that a day's crawl had to fetch: ``fetched``, ``failed`` or ``missing``.
+
+    The plan holds each shop's pages of the product categories, for every day in ``pages``.
+    A fetch succeeded if it has cards; ``page_id`` names the last such one of the day.
+    """
+    days = pages.select("data_collect").distinct()
+    planned = days.select("data_collect", F.explode(F.array(*map(F.lit, PRODUCT_CATEGORIES))).alias("category"))
+    plan = reduce(DataFrame.unionByName, [adapter.frontier(planned, "data_collect") for adapter in adapters])
+    has_cards = F.coalesce(_card_count("html", "site"), F.lit(0)) > 0
+    fetches = pages.select("data_collect", "url", "fetched_at", "page_id", has_cards.alias("good")).groupBy("data_collect", "url").agg(
+        F.count("*").alias("fetches"), F.max(F.when(F.col("good"), F.struct("fetched_at", "page_id"))).alias("last"))
+    status = F.when(F.col("fetches").isNull(), "missing").when(F.col("last").isNull(), "failed").otherwise("fetched")
+    return plan.join(fetches, ["data_collect", "url"], "left").select(
+        "data_collect", "site", "category", "page_no", "url", F.coalesce("fetches", F.lit(0)).alias("fetches"), status.alias("status"), "last.page_id")

@@ -39,6 +39,11 @@ def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
     return cards.crawl_frontier(_pages(spark, root))
 
 
+def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's planned listing pages with what became of them."""
+    return cards.crawl_coverage(_pages(spark, root))
+
+
 def site_adapter(spark: SparkSession, root: str) -> DataFrame:
     """Raw listings produced by the registered shop adapters from the stored pages."""
     return cards.raw_listings_from_pages(_pages(spark, root))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import analytics, clean, dimensions, facts, keys, silver
+from vitrine.operators import analytics, clean, dimensions, facts, keys, products, silver
 from vitrine.sources.tables import read_table
 
 
@@ -157,3 +157,13 @@ def brand_share_daily(spark: SparkSession, root: str) -> DataFrame:
     tables = [silver.silver_table(raw, t).select("data_collect", F.lit(name).alias("category"), "name_mark", "value")
               for t in silver.PRODUCT_TABLES for name, key in clean.PRODUCT_CATEGORIES.items() if key == t.category_key]
     return analytics.brand_share_daily(reduce(DataFrame.unionByName, tables))
+
+
+def match_products_across_shops(spark: SparkSession, root: str) -> DataFrame:
+    """For each kabum title the most similar pichau title with the same specifications."""
+    return products.match_products_across_shops(clean_raw_listings(spark, root))
+
+
+def cheapest_compatible_pc(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's cheapest set of parts that fit together, per socket and DDR generation."""
+    return products.cheapest_compatible_pc(clean.accepted_listings(_raw(spark, root)))
