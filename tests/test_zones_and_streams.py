@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from vitrine.plans import listings, warehouse
 from vitrine.sources.catalog import stream_source_path
 from vitrine.streaming import listings as stream_listings
 from vitrine.streaming import sensors as stream_sensors
+from vitrine.streaming import turbines
 
 
 def _counts(rows):
@@ -90,22 +92,59 @@ def _split_by_time(spark, path, column, out_dir, parts=3):
     return [os.path.join(out_dir, f"batch{i}") for i in range(parts)]
 
 
-def test_sensor_stream_restarts_without_loss_or_repeats(spark):
-    root = data_dir("odd")
-    staging = tempfile.mkdtemp(prefix="sensor-src-")
-    batches = _split_by_time(spark, f"{root}/sensor_readings.parquet", "arrived_at", staging)
+def _run_in_parts(spark, root, run):
+    """Run a stream after each part of the sensor files arrives, and again without new files.
+
+    The last batch's commit is lost in between, so the stream repeats that batch.
+    """
+    batches = _split_by_time(spark, f"{root}/sensor_readings.parquet", "arrived_at", tempfile.mkdtemp(prefix="sensor-src-"))
     landing = tempfile.mkdtemp(prefix="sensor-landing-")
     out, ckpt = tempfile.mkdtemp(prefix="sensor-out-"), tempfile.mkdtemp(prefix="sensor-ckpt-")
     for i, b in enumerate(batches):
         for f in os.listdir(b):
             if f.endswith(".parquet"):
                 os.link(os.path.join(b, f), os.path.join(landing, f"{i}-{f}"))
-        stream_sensors.ingest_sensor_stream(spark, landing, {}, out, ckpt)
-    stream_sensors.ingest_sensor_stream(spark, landing, {}, out, ckpt)
+        run(spark, landing, {}, out, ckpt)
+        commits = [f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()]
+        for name in (last := max(commits, key=int), f".{last}.crc"):
+            os.remove(f"{ckpt}/commits/{name}")
+    run(spark, landing, {}, out, ckpt)
+    return out
+
+
+def test_sensor_stream_restarts_without_loss_or_repeats(spark):
+    root = data_dir("odd")
+    out = _run_in_parts(spark, root, stream_sensors.ingest_sensor_stream)
     streamed = stream_sensors.sensors_table(spark, out)
     batch = spark.read.parquet(f"{root}/sensor_readings.parquet")
     expected = sensors.sensor_rows(batch)
     assert _counts(streamed.collect()) == _counts(expected.select(*streamed.columns).collect())
+    rejected = sensors.rejects(batch)
+    assert _counts(spark.read.parquet(f"{out}/rejected").select(*rejected.columns).collect()) == _counts(rejected.collect())
+
+
+def _rounded(df):
+    return _counts([tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()])
+
+
+@pytest.mark.parametrize("table", ["odd", "sf0.01"])
+def test_turbine_summary_equals_batch_with_late_files_and_restarts(spark, table):
+    root = data_dir(table)
+    out = _run_in_parts(spark, root, turbines.summarize_turbines)
+    readings = sensors.parse_readings(spark.read.parquet(f"{root}/sensor_readings.parquet"))
+    assert _rounded(turbines.hourly_summary(spark, out)) == _rounded(turbines.summarize_readings(readings))
+    hours = {}
+    for r in readings.where("idtemp IS NOT NULL AND reading_ts IS NOT NULL").collect():
+        hours.setdefault((r.idtemp, r.reading_ts.replace(minute=0, second=0)), []).append(r)
+    summary = turbines.hourly_summary(spark, out).collect()
+    assert len(summary) == len(hours)
+    for s in summary:
+        rows = hours[s.idtemp, s.hour]
+        warm = [r.temperature for r in rows if r.temperature not in (None, -999)]
+        power = [r.powerfactor for r in rows if r.powerfactor is not None]
+        assert s.readings == len(rows) and s.max_temperature == max(warm, default=None)
+        assert s.avg_temperature == (pytest.approx(sum(warm) / len(warm)) if warm else None)
+        assert s.avg_powerfactor == (pytest.approx(sum(power) / len(power)) if power else None)
 
 
 def test_listing_stream_equals_batch_silver(spark):

@@ -98,7 +98,12 @@ def _plain_double(c: Column) -> Column:
 def parse_readings(readings: DataFrame) -> DataFrame:
     """Typed readings per accepted file: plain decimal numbers read as doubles,
     the reading time without zone, and whether the file arrived over an hour late."""
-    checked = validate(first_deliveries(readings)).where(F.col("reason").isNull())
+    return typed(validate(first_deliveries(readings)))
+
+
+def typed(validated: DataFrame) -> DataFrame:
+    """The complete readings of ``validated`` files, as :func:`parse_readings` returns them."""
+    checked = validated.where(F.col("reason").isNull())
     ts = iso_ntz(F.col("timestamp"), fractions=False)
     return checked.select(
         "file_name", "idtemp",

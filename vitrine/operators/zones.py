@@ -159,7 +159,7 @@ def load_facts(spark: SparkSession, database: str, silver_root: str, days: list[
     known = F.col("id_mark_fk").isNotNull()
     keyed = keys.numbered_by_group(rows.withColumn("target", F.when(known, F.col("fact_table")).otherwise("")), "target", "position")
 
-    texts = [f"{d:%Y-%m-%d}" for d in days if d is not None]
+    texts = [d and f"{d:%Y-%m-%d}" for d in days]
     marked = spark.createDataFrame([(x,) for x in texts], "datacolect string")
     dropped = keyed.where(~known).drop("target", "position")
     _overwrite(marked.unionByName(dropped, allowMissingColumns=True), f"{silver_root}/_dropped", "datacolect")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.session import new_run_dir
 from vitrine.sources.catalog import stream_source_path
 from vitrine.sources.tables import read_table, table_path
-from vitrine.streaming import feeds, listings, sensors
+from vitrine.streaming import feeds, listings, sensors, turbines
 
 
 def ingest_sensor_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -22,6 +22,14 @@ def ingest_sensor_stream(spark: SparkSession, root: str) -> DataFrame:
     return sensors.sensors_table(spark, f"{run}/out")
 
 
+def turbine_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored sensor files and return the hourly summary of all turbines."""
+    run = new_run_dir(spark, "turbine_stream")
+    source, options = stream_source_path(spark, table_path(root, "sensor_readings"))
+    turbines.summarize_turbines(spark, source, options, f"{run}/out", f"{run}/checkpoint")
+    return turbines.hourly_summary(spark, f"{run}/out")
+
+
 def stream_raw_listings(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "listing_stream")
     source, options = stream_source_path(spark, table_path(root, "raw_listings"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import cards, daily_loads, lake, zones
+from vitrine.operators import cards, daily_loads, gold, lake, zones
+from vitrine.plans import listings
 from vitrine.sources import catalog, raw_json
 from vitrine.sources.tables import read_table, table_path
 from vitrine.session import new_run_dir
@@ -20,6 +21,23 @@ def build_silver_zone(spark: SparkSession, root: str) -> DataFrame:
     return zones.build_silver_zone(_raw(spark, root), new_run_dir(spark, "silverzone"))
 
 
+#: What the gold zone holds: each table is the result of the job of that name.
+GOLD_TABLES = {
+    "price_history_daily": listings.price_history_daily,
+    "daily_price_changes": listings.daily_price_changes,
+    "price_alerts": listings.price_alerts,
+    "cheapest_site_by_title": listings.cheapest_site_by_title,
+    "brand_share_daily": listings.brand_share_daily,
+}
+
+
+def build_gold_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Write the price tables of all days to a new gold zone; returns its manifest."""
+    db = catalog.create_database(spark, f"{new_run_dir(spark, 'gold_zone')}/zone", "gold")
+    manifest = gold.build_gold_zone(spark, db, {name: job(spark, root) for name, job in GOLD_TABLES.items()})
+    return manifest.drop("content")
+
+
 def _warehouse(spark: SparkSession, run: str, existing_brands: DataFrame) -> str:
     """A fresh warehouse database whose brand dimension holds ``existing_brands``."""
     db = catalog.create_database(spark, f"{run}/warehouse")

@@ -26,6 +26,9 @@ STAR_SCHEMA = {
                             ("model", "varchar(255)")] + FACT_TAIL,
 }
 
+#: How partitions of rows without a value are called.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def widened(columns) -> list:
     """Columns with types that hold any parsed value: text of any length, prices and sizes
@@ -92,7 +95,7 @@ def append_by_name(df: DataFrame, table: str) -> None:
     df.select(*columns).write.insertInto(table)
 
 
-def replace_partitions(df: DataFrame, table: str, column: str, values: list[str]) -> None:
+def replace_partitions(df: DataFrame, table: str, column: str, values: list) -> None:
     """Write ``df`` to a table partitioned by ``column``, in place of what its partitions
     ``values`` held. Other partitions stay. Rows of ``df`` lie in these partitions."""
     spark = df.sparkSession
@@ -101,6 +104,8 @@ def replace_partitions(df: DataFrame, table: str, column: str, values: list[str]
     # Partitions that no row went to were not touched by this write.
     emptied = set(values) - {x[0] for x in df.select(column).distinct().collect()}
     stored = {x[0].partition("=")[2] for x in spark.sql(f"SHOW PARTITIONS {table}").collect()} if emptied else set()
-    for value in sorted(emptied & stored):
-        nothing = ", ".join(["NULL"] * (len(columns) - 1))
-        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({column} = '{value}') SELECT {nothing} WHERE false")
+    for value in emptied:
+        if (_NO_VALUE if value is None else str(value)) in stored:
+            spec = "NULL" if value is None else f"'{value}'"
+            nothing = ", ".join(["NULL"] * (len(columns) - 1))
+            spark.sql(f"INSERT OVERWRITE {table} PARTITION ({column} = {spec}) SELECT {nothing} WHERE false")

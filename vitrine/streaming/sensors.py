@@ -1,65 +1,35 @@
 """Turbine sensor files consumed as a stream into a sensors table.
 
-Each micro-batch keeps the first delivery of every file name it holds, drops
-the names already consumed by earlier batches (a redelivery), validates the
-rest, and writes accepted readings and rejects under ``batch_id=<n>`` folders.
-A replayed batch rewrites its own folder, so the sink is idempotent, and the
-checkpoint records which source files were consumed.
+Each micro-batch validates the first delivery of every new file name, and writes accepted
+readings and rejects under ``batch_id=<n>`` folders. A replayed batch rewrites its own
+folder, so the sink is idempotent. The checkpoint records which source files and which
+file names were consumed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import sensors
-
-READING_SCHEMA = "file_name string, arrived_at timestamp_ntz, body string"
-
-
-def _consumed(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """File names recorded by earlier batches (this batch's own output excluded)."""
-    try:
-        done = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return done.where(F.col("batch_id") < batch_id).select("file_name")
+from vitrine.streaming.deliveries import run_on_deliveries
 
 
 def _process(batch: DataFrame, batch_id: int, out: str) -> None:
-    spark = batch.sparkSession
-    earlier = [_consumed(spark, f"{out}/{name}", batch_id) for name in ("sensors", "rejected")]
-    earlier = [names for names in earlier if names is not None]
-    fresh, old = batch, None
-    if earlier:
-        names = reduce(DataFrame.union, earlier).join(batch.select("file_name").distinct(), "file_name", "left_semi").distinct()
-        fresh, old = batch.join(names, "file_name", "left_anti"), batch.join(names, "file_name", "left_semi")
-    checked = sensors.validate(sensors.first_deliveries(fresh)).checkpoint(eager=True)
+    batch = batch.checkpoint()
+    checked = sensors.validate(batch.where("is_first").drop("is_first")).checkpoint()
     accepted = checked.where(F.col("reason").isNull()).select("file_name", *sensors.TEXT_FIELDS)
     rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "arrived_at", "reason", "body")
-    redelivered = sensors.redeliveries(fresh)
-    if old is not None:
-        redelivered = redelivered.unionByName(old.select(*redelivered.columns))
-    dups = redelivered.select("file_name", "arrived_at", F.lit("duplicate").alias("reason"), "body")
-    for df, name in ((accepted, "sensors"), (rejected.unionByName(dups), "rejected")):
+    repeated = batch.where("NOT is_first").select("file_name", "arrived_at", F.lit("duplicate").alias("reason"), "body")
+    for df, name in ((accepted, "sensors"), (rejected.unionByName(repeated), "rejected")):
         df.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
 
 
 def ingest_sensor_stream(spark: SparkSession, source: str, options: dict, out: str, checkpoint: str) -> None:
     """Run the stream until every file available now is consumed."""
-    stream = spark.readStream.schema(READING_SCHEMA).options(**options).parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: _process(df, bid, out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_on_deliveries(spark, source, options, checkpoint, partial(_process, out=out))
 
 
 def sensors_table(spark: SparkSession, out: str) -> DataFrame:
