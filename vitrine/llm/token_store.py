@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.blocks import spread
 from vitrine.llm.text_arrays import NOT_WHITE, byte_hash, byte_set, lower_table, row_chunks, text_bytes
 
 _CHUNK, _BATCH = 1 << 17, 1024
@@ -80,6 +81,15 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def _with_room(array: np.ndarray, size: int) -> np.ndarray:
+    """The array, or a copy with room for ``size`` values and as many again."""
+    if len(array) >= size:
+        return array
+    longer = np.zeros(2 * size, array.dtype)
+    longer[: len(array)] = array
+    return longer
+
+
 class _Encoder:
     """A tokenizer that encodes each distinct piece of a word once, for as long as they fit its store."""
 
@@ -93,8 +103,30 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places = _Places(self.bits)
-        self.starts, self.ids = np.zeros(1, np.int32), np.zeros(0, np.int32)
+        self.places, self.count = _Places(self.bits), 0
+        # Each piece's hash, where its ids start, and whether it came again; these have room to grow.
+        self.hashes, self.starts, self.again = np.zeros(0, np.uint64), np.zeros(1, np.int32), np.zeros(0, bool)
+        self.ids = np.zeros(0, np.int32)
+
+    def _store(self, hashes: np.ndarray, size: np.ndarray, ids: np.ndarray) -> None:
+        """Add distinct new pieces."""
+        old, until = self.count, int(self.starts[self.count])
+        self.count += len(hashes)
+        self.places.add(hashes, np.arange(old, self.count))
+        self.hashes, self.again = _with_room(self.hashes, self.count), _with_room(self.again, self.count)
+        self.starts, self.ids = _with_room(self.starts, self.count + 1), _with_room(self.ids, until + len(ids))
+        self.hashes[old : self.count], self.again[old : self.count] = hashes, False
+        self.starts[old + 1 : self.count + 1] = until + np.cumsum(size)
+        self.ids[until : until + len(ids)] = ids
+
+    def _make_room(self) -> None:
+        """Keep the pieces that came again, unless they alone fill half of the store."""
+        kept = np.flatnonzero(self.again[: self.count])
+        hashes, size = self.hashes[kept], self.starts[kept + 1] - self.starts[kept]
+        ids = self.ids[spread(self.starts[kept], size)]
+        self._forget()
+        if len(kept) < 1 << (self.bits - 2):
+            self._store(hashes, size, ids)
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The tokenizer's results take far more memory than their ids, so there are never many.
@@ -116,16 +148,16 @@ class _Encoder:
             data = _LOWER[data]
         starts, ends, first = _pieces(data, offsets)
         hashes = byte_hash(data)(starts, ends) | np.uint64(1)  # 0 marks a free slot
-        if len(self.starts) > 1 << (self.bits - 1):
-            self._forget()
+        if self.count > 1 << (self.bits - 1):
+            self._make_room()
         slot = self.places.slots(hashes)
-        new, at = np.unique(hashes[missing := self.places.keys[slot] == 0], return_index=True)
+        missing = self.places.keys[slot] == 0
+        self.again[self.places.numbers[slot[~missing]]] = True
+        new, at = np.unique(hashes[missing], return_index=True)
         if len(new):
             at, raw = np.flatnonzero(missing)[at], data.tobytes()
             size, ids = self._encoded([raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
-            self.places.add(new, np.arange(len(new)) + len(self.starts) - 1)
-            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(size, dtype=np.int32)))
-            self.ids = np.concatenate((self.ids, ids))
+            self._store(new, size, ids)
             slot[missing] = self.places.slots(hashes[missing])
         place = self.places.numbers[slot]
         start, size = self.starts[place], self.starts[place + 1] - self.starts[place]
