@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import cards, daily_loads, gold, lake, zones
+from vitrine.operators import cards, clean, daily_loads, gold, keys, lake, silver, zones
 from vitrine.plans import listings
 from vitrine.sources import catalog, raw_json
 from vitrine.sources.tables import read_table, table_path
-from vitrine.session import new_run_dir
+from vitrine.session import ensure_checkpoint_dir, new_run_dir
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -101,24 +101,79 @@ def external_parquet_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"{db}.tb_fact_memory")
 
 
-def insert_select(spark: SparkSession, root: str) -> DataFrame:
-    """Append the latest day's memory facts to a copy of the table, matching columns
-    by name; returns the target table after the insert."""
-    run = new_run_dir(spark, "insert_select")
-    db = catalog.create_database(spark, f"{run}/catalog")
-    read_table(spark, root, "memory_facts").write.format("parquet").saveAsTable(f"{db}.target")
-    spark.sql(f"""
-        INSERT INTO {db}.target BY NAME
-        SELECT * FROM {db}.target
-        WHERE datacolect = (SELECT max(datacolect) FROM {db}.target)
-    """)
-    return spark.table(f"{db}.target")
+def _database(spark: SparkSession, database: str | None) -> str:
+    """``database``, or a new one."""
+    return database or catalog.create_database(spark, f"{new_run_dir(spark, 'catalog')}/catalog")
 
 
-def table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+def insert_select(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Append the latest day's memory facts to a copy of the table, matching columns
+    by name; returns the target table after the insert. In a ``database`` that has the copy
+    already, every run appends them once more."""
+    target = f"{_database(spark, database)}.facts_copy"
+    facts = read_table(spark, root, "memory_facts")
+    if not spark.catalog.tableExists(target):
+        facts.write.format("parquet").saveAsTable(target)
+    latest = facts.where(F.col("datacolect") == facts.agg(F.max("datacolect")).first()[0])
+    spark.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{latest}}", latest=latest)
+    return spark.table(target)
+
+
+def table_roundtrip(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Create a table when absent, append the brand dimension rows, read it back."""
-    run = new_run_dir(spark, "roundtrip")
-    db = catalog.create_database(spark, f"{run}/catalog")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.brands (id_mark bigint, name_mark string) USING parquet")
+    db = _database(spark, database)
+    catalog.create_table_if_absent(spark, db, "brands", [("id_mark", "bigint"), ("name_mark", "string")])
     catalog.append_by_name(read_table(spark, root, "brand_marks"), f"{db}.brands")
     return spark.table(f"{db}.brands")
+
+
+def quarantine_raw_listings(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Write the raw listings that reach no product table, with the reason, to a table of their
+    own and return it. A rerun replaces its rows."""
+    target = f"{_database(spark, database)}.quarantined_listings"
+    clean.quarantine_raw_listings(_raw(spark, root)).write.format("parquet").mode("overwrite").saveAsTable(target)
+    return spark.table(target)
+
+
+def assign_brand_keys(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Add the brands that the dimension lacks to it, with new keys; returns all of its rows.
+
+    A new warehouse starts with the stored brand dimension.
+    """
+    ensure_checkpoint_dir(spark)
+    db = database or _warehouse(spark, new_run_dir(spark, "brands"), read_table(spark, root, "brand_marks"))
+    names = silver.silver_brands(_raw(spark, root)).select("name_mark")
+    extended = keys.assign_brand_keys(spark.table(f"{db}.tb_dim_mark"), names).checkpoint()
+    catalog.append_by_name(extended.where("is_new"), f"{db}.tb_dim_mark")
+    return extended
+
+
+def _append_facts(spark: SparkSession, facts: DataFrame, table: silver.ProductTable, database: str | None) -> DataFrame:
+    """Append facts to their warehouse table, which numbers them, and return its rows without the numbers."""
+    db = _database(spark, database)
+    target = f"{db}.{table.fact_table}"
+    catalog.create_table_if_absent(spark, db, table.fact_table, catalog.widened(catalog.STAR_SCHEMA[table.fact_table]))
+    first = keys.max_key(spark.table(target), table.fact_key) + 1
+    dated = facts.withColumn("datacolect", F.date_format("datacolect", "yyyy-MM-dd"))
+    catalog.append_by_name(keys.with_sequential_keys(dated, table.fact_key, (), first), target)
+    return spark.table(target).withColumn("datacolect", F.to_date("datacolect")).select(*facts.columns)
+
+
+def fact_memory(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Append the memory facts to the warehouse; returns what the table holds."""
+    return _append_facts(spark, listings.fact_memory(spark, root), silver.MEMORY, database)
+
+
+def fact_processor(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Append the processor facts to the warehouse; returns what the table holds."""
+    return _append_facts(spark, listings.fact_processor(spark, root), silver.PROCESSOR, database)
+
+
+def fact_video_card(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Append the video-card facts to the warehouse; returns what the table holds."""
+    return _append_facts(spark, listings.fact_video_card(spark, root), silver.VIDEO_CARD, database)
+
+
+def fact_motherboard(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Append the motherboard facts to the warehouse; returns what the table holds."""
+    return _append_facts(spark, listings.fact_motherboard(spark, root), silver.MOTHERBOARD, database)
