@@ -1,7 +1,9 @@
 """Lake zones, keys and streams: laws that hold whatever the data, and restarts."""
 
+import itertools
 import os
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +15,7 @@ from vitrine.plans import listings, warehouse
 from vitrine.sources.catalog import stream_source_path
 from vitrine.streaming import listings as stream_listings
 from vitrine.streaming import sensors as stream_sensors
-from vitrine.streaming import turbines
+from vitrine.streaming import alarms, turbines
 
 
 def _counts(rows):
@@ -147,6 +149,32 @@ def test_turbine_summary_equals_batch_with_late_files_and_restarts(spark, table)
         assert s.avg_powerfactor == (pytest.approx(sum(power) / len(power)) if power else None)
 
 
+def _plain_alarms(readings, limit):
+    hottest = {}
+    for r in readings:
+        if None not in (r.idtemp, r.reading_ts, r.temperature) and r.temperature != -999:
+            times = hottest.setdefault(r.idtemp, {})
+            times[r.reading_ts] = max(r.temperature, times.get(r.reading_ts, r.temperature))
+    found = []
+    for turbine, times in hottest.items():
+        for hot, run in itertools.groupby(sorted(times.items()), lambda x: x[1] > limit):
+            run = list(run)
+            if hot:
+                found.append((turbine, run[0][0], run[-1][0], len(run), max(t for _, t in run)))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("table,limit", [("odd", 45.0), ("sf0.01", 45.0), ("odd", 20.0)])
+def test_alarms_are_right_with_late_files_and_restarts(spark, table, limit):
+    root = data_dir(table)
+    out = _run_in_parts(spark, root, partial(alarms.watch_temperatures, limit=limit))
+    readings = sensors.parse_readings(spark.read.parquet(f"{root}/sensor_readings.parquet"))
+    expected = _plain_alarms(readings.collect(), limit)
+    columns = ["idtemp", "started_at", "ended_at", "readings", "peak_temperature"]
+    assert sorted(map(tuple, alarms.temperature_alarms(spark, out).select(columns).collect())) == expected
+    assert sorted(map(tuple, alarms.alarms_of_readings(readings, limit).select(columns).collect())) == expected
+
+
 def test_listing_stream_equals_batch_silver(spark):
     root = data_dir("odd")
     source, options = stream_source_path(spark, f"{root}/raw_listings.parquet")

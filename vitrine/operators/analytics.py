@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.paths import SITE_KEYS
 from vitrine.functions.text import is_blank, title_key
-from vitrine.operators.clean import is_product_category
+from vitrine.operators.clean import PRODUCT_CATEGORIES, is_product_category
 
 MISSING_LINK = "Não encontrado"
 
@@ -236,3 +237,58 @@ def brand_share_daily(silver_rows: DataFrame) -> DataFrame:
     brands = silver_rows.groupBy(*group).agg(F.count("*").alias("listings"), median.cast("decimal(12,2)").alias("median_price"))
     total = F.sum("listings").over(Window.partitionBy("data_collect", "category"))
     return brands.select(*group, "listings", (F.col("listings") / total).alias("share"), "median_price")
+
+
+def price_index_daily(clean: DataFrame) -> DataFrame:
+    """How prices move per product category and day, whichever products are listed.
+
+    A listing has a price from its first day to its last, the latest earlier one on days
+    without a row. ``listings`` have one on the day, ``matched`` also had one on the
+    category's previous day. ``price_index`` starts at 100 and moves by the geometric mean of
+    the matched listings' price ratios.
+
+    Kept prices have a ratio of 1, so only the days with a row of their own are read: they
+    give the ratios, and a listing's first and last day say how long it counts.
+    """
+    rows = _priced_links(clean).where((F.col("price") > 0) & is_product_category(F.col("category")) & F.col("data_collect").isNotNull())
+    daily = rows.groupBy("category", "site", "link", "data_collect").agg(F.min("price").cast("double").alias("price"))
+    by_listing = Window.partitionBy("category", "site", "link").orderBy("data_collect")
+    seen = daily.withColumns({"before": F.lag("price").over(by_listing), "after": F.lead("price").over(by_listing)})
+    days = seen.groupBy("category", "data_collect").agg(
+        F.count_if(F.col("before").isNull()).alias("begin"),
+        F.count_if(F.col("after").isNull()).alias("end"),
+        F.coalesce(F.sum(F.ln("price") - F.ln("before")), F.lit(0.0)).alias("moved"),
+    )
+    # From here on there is one row per category and calendar day.
+    by_day = Window.partitionBy("category").orderBy("data_collect")
+    listings = F.sum("begin").over(by_day) - F.sum("end").over(by_day) + F.col("end")
+    days = days.withColumn("listings", listings).withColumn("matched", F.col("listings") - F.col("begin"))
+    step = F.when(F.col("matched") > 0, F.col("moved") / F.col("matched")).otherwise(0.0)
+    return days.withColumn("step", step).select(
+        "category", "data_collect", "listings", "matched", (100 * F.exp(F.sum("step").over(by_day))).alias("price_index"))
+
+
+def extraction_alerts(clean: DataFrame, days: int = 7, share: float = 0.5) -> DataFrame:
+    """Shops whose pages suddenly yield much less than usual, as after a change of layout.
+
+    Counts per site, product category and day the ``listings`` and those with a title, a price
+    and a link. Returns each count, ``found``, below ``share`` of the ``usual`` one: the median
+    of the ``days`` collection days before (the lower one if ``days`` is even). Days on which
+    a shop yields nothing count as 0, the first ``days`` days give no alert.
+    """
+    rows = clean.where(is_product_category(F.col("category")) & F.col("data_collect").isNotNull())
+    key = ["site", "category", "data_collect"]
+    measures = {
+        "listings": F.lit(True),
+        "titles": F.col("title") != "",
+        "prices": F.col("price") > 0,
+        "links": F.col("link") != MISSING_LINK,
+    }
+    counts = rows.groupBy(*key).agg(*(F.count_if(c).alias(m) for m, c in measures.items()))
+    groups = F.array(*(F.struct(F.lit(s).alias("site"), F.lit(c).alias("category")) for s in SITE_KEYS for c in PRODUCT_CATEGORIES))
+    every = counts.select("data_collect").distinct().select("data_collect", F.inline(groups))
+    counts = every.join(counts, key, "left").fillna(0)
+    earlier = Window.partitionBy("site", "category", "measure").orderBy("data_collect").rowsBetween(-days, -1)
+    found = counts.unpivot(key, list(measures), "measure", "found").withColumn("earlier", F.sort_array(F.collect_list("found").over(earlier)))
+    usual = found.where(F.size("earlier") == days).withColumn("usual", F.get("earlier", F.lit((days - 1) // 2)))
+    return usual.where(F.col("found") < share * F.col("usual")).select(*key, "measure", "found", "usual")

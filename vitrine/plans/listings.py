@@ -167,3 +167,13 @@ def match_products_across_shops(spark: SparkSession, root: str) -> DataFrame:
 def cheapest_compatible_pc(spark: SparkSession, root: str) -> DataFrame:
     """Each day's cheapest set of parts that fit together, per socket and DDR generation."""
     return products.cheapest_compatible_pc(clean.accepted_listings(_raw(spark, root)))
+
+
+def price_index_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price index of each product category."""
+    return analytics.price_index_daily(clean_raw_listings(spark, root))
+
+
+def extraction_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Shops and categories that yield less than half of what they usually do."""
+    return analytics.extraction_alerts(clean_raw_listings(spark, root))

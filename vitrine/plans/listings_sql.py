@@ -194,3 +194,40 @@ SELECT site, data_collect, category, count(*) AS listings,
   count(*) FILTER (WHERE link IS NULL OR link = 'Não encontrado') AS no_link,
   count(*) FILTER (WHERE landed_at::DATE > data_collect) AS late
 FROM clean GROUP BY site, data_collect, category"""
+
+
+# Every listing on every day from its first to its last, with the latest price known.
+PRICE_INDEX_DAILY_SQL = f"""WITH {CLEAN_LISTINGS_CTE},
+daily AS (
+  SELECT category, site, link, data_collect, min(price)::DOUBLE AS price FROM accepted
+  WHERE price > 0 AND link <> 'Não encontrado' AND data_collect IS NOT NULL GROUP BY ALL),
+days AS (
+  SELECT category, data_collect, row_number() OVER (PARTITION BY category ORDER BY data_collect) AS n
+  FROM (SELECT DISTINCT category, data_collect FROM daily)),
+spans AS (SELECT category, site, link, min(data_collect) AS first, max(data_collect) AS last FROM daily GROUP BY ALL),
+kept AS (
+  SELECT s.category, s.site, s.link, d.data_collect, d.n,
+    last_value(p.price IGNORE NULLS) OVER (PARTITION BY s.category, s.site, s.link ORDER BY d.n) AS price
+  FROM spans s JOIN days d ON d.category = s.category AND d.data_collect BETWEEN s.first AND s.last
+  LEFT JOIN daily p ON p.category = s.category AND p.site = s.site AND p.link = s.link AND p.data_collect = d.data_collect),
+moves AS (
+  SELECT b.category, b.data_collect, count(*) AS listings, count(a.price) AS matched, avg(ln(b.price / a.price)) AS move
+  FROM kept b LEFT JOIN kept a ON a.category = b.category AND a.site = b.site AND a.link = b.link AND a.n = b.n - 1 GROUP BY ALL)
+SELECT category, data_collect, listings, matched,
+  100 * exp(sum(coalesce(move, 0)) OVER (PARTITION BY category ORDER BY data_collect)) AS price_index FROM moves"""
+
+EXTRACTION_ALERTS_SQL = f"""WITH {CLEAN_LISTINGS_CTE},
+dated AS (SELECT * FROM accepted WHERE data_collect IS NOT NULL),
+places AS (
+  SELECT * FROM (VALUES ('kabum'), ('pichau')) s(site),
+    (VALUES ('memoria-ram'), ('processadores'), ('placa-de-video-vga'), ('placas-mae')) c(category),
+    (SELECT DISTINCT data_collect FROM dated)),
+counts AS (
+  SELECT p.site, p.category, p.data_collect, count(d.source_path) AS listings, count(CASE WHEN d.title <> '' THEN 1 END) AS titles,
+    count(CASE WHEN d.price > 0 THEN 1 END) AS prices, count(CASE WHEN d.link <> 'Não encontrado' THEN 1 END) AS links
+  FROM places p LEFT JOIN dated d USING (site, category, data_collect) GROUP BY ALL),
+measured AS (UNPIVOT counts ON listings, titles, prices, links INTO NAME measure VALUE found),
+compared AS (
+  SELECT *, median(found) OVER earlier AS usual, count(*) OVER earlier AS n FROM measured
+  WINDOW earlier AS (PARTITION BY site, category, measure ORDER BY data_collect ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT site, category, data_collect, measure, found, usual::BIGINT AS usual FROM compared WHERE n = 7 AND found * 2 < usual"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.session import new_run_dir
 from vitrine.sources.catalog import stream_source_path
 from vitrine.sources.tables import read_table, table_path
-from vitrine.streaming import feeds, listings, sensors, turbines
+from vitrine.streaming import alarms, feeds, listings, sensors, turbines
 
 
 def ingest_sensor_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -30,6 +30,14 @@ def turbine_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
     return turbines.hourly_summary(spark, f"{run}/out")
 
 
+def turbine_temperature_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored sensor files and return all overheating alarms."""
+    run = new_run_dir(spark, "alarm_stream")
+    source, options = stream_source_path(spark, table_path(root, "sensor_readings"))
+    alarms.watch_temperatures(spark, source, options, f"{run}/out", f"{run}/checkpoint")
+    return alarms.temperature_alarms(spark, f"{run}/out")
+
+
 def stream_raw_listings(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "listing_stream")
     source, options = stream_source_path(spark, table_path(root, "raw_listings"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import cards, clean, daily_loads, gold, keys, lake, silver, zones
+from vitrine.operators import cards, clean, daily_loads, gold, keys, lake, product_dimension, silver, zones
 from vitrine.plans import listings
 from vitrine.sources import catalog, raw_json
 from vitrine.sources.tables import read_table, table_path
@@ -177,3 +177,8 @@ def fact_video_card(spark: SparkSession, root: str, database: str | None = None)
 def fact_motherboard(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Append the motherboard facts to the warehouse; returns what the table holds."""
     return _append_facts(spark, listings.fact_motherboard(spark, root), silver.MOTHERBOARD, database)
+
+
+def build_product_dimension(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Give every listing the key of its product; writes the product dimension and the mapping."""
+    return product_dimension.build_product_dimension(listings.clean_raw_listings(spark, root), _database(spark, database))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.session import ensure_checkpoint_dir
@@ -49,3 +50,18 @@ def run_on_deliveries(spark: SparkSession, source: str, options: dict, checkpoin
         query.awaitTermination()
     finally:
         spark.conf.set(_STORE, usual)
+
+
+def update_days(own: DataFrame, batch_id: int, store: str, target: str, rebuild: Callable[[DataFrame], DataFrame]) -> None:
+    """File a batch's rows below ``store`` and bring the days that they touch up to date in ``target``.
+
+    ``rebuild`` makes a day's rows in ``target`` from what all batches filed for it; rows of
+    both have a ``day``. A replayed batch replaces what it filed before.
+    """
+    spark = own.sparkSession
+    own = own.checkpoint()
+    own.coalesce(1).write.mode("overwrite").partitionBy("day").parquet(f"{store}/batch_id={batch_id}")
+    days = [x[0] for x in own.select("day").distinct().collect()]  # calendar days
+    filed = spark.read.option("basePath", store).schema(f"{own.drop('day').schema.toDDL()}, batch_id long, day date").parquet(store)
+    touched = rebuild(filed.where(F.col("day").isin(days)).drop("batch_id"))
+    touched.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import sensors
-from vitrine.streaming.deliveries import run_on_deliveries
+from vitrine.streaming.deliveries import run_on_deliveries, update_days
 
 MEASURES = ("powerfactor", "hydraulic_pressure", "temperature")
 
@@ -36,16 +36,14 @@ def _summed_up(sums: DataFrame) -> DataFrame:
     return total.select("idtemp", "hour", "readings", *means, "max_temperature")
 
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.to_date("hour"))
+
+
 def _process(batch: DataFrame, batch_id: int, out: str) -> None:
-    spark, day = batch.sparkSession, F.to_date("hour").alias("day")
     readings = sensors.typed(sensors.validate(batch.where("is_first").drop("is_first")))
-    own = _partial_sums(readings).withColumn("day", day).checkpoint()
-    own.coalesce(1).write.mode("overwrite").partitionBy("day").parquet(f"{out}/sums/batch_id={batch_id}")
-    days = [x[0] for x in own.select("day").distinct().collect()]  # calendar days
-    if days:
-        sums = spark.read.option("basePath", f"{out}/sums").schema(f"{own.drop('day').schema.toDDL()}, batch_id long, day date").parquet(f"{out}/sums")
-        touched = _summed_up(sums.where(F.col("day").isin(days)).drop("batch_id", "day")).withColumn("day", day)
-        touched.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/summary")
+    own = _with_day(_partial_sums(readings))
+    update_days(own, batch_id, f"{out}/sums", f"{out}/summary", lambda sums: _with_day(_summed_up(sums)))
 
 
 def summarize_turbines(spark: SparkSession, source: str, options: dict, out: str, checkpoint: str) -> None:
