@@ -5,8 +5,9 @@ import time
 import numpy as np
 import pytest
 
-from vitrine.llm.components import connected_components, spanning_links
+from vitrine.llm.components import spanning_links
 from vitrine.llm.near_duplicates import link_sets
+from vitrine.operators.components import connected_components
 
 
 def roots(pairs):

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.blocks import spread
-from vitrine.llm.components import connected_components, spanning_links
+from vitrine.llm.components import spanning_links
 from vitrine.llm.text_arrays import NOT_WHITE, U64, byte_hash, lower_table, mix, row_chunks, text_bytes, word_bounds, word_run_hash
+from vitrine.operators.components import connected_components
 from vitrine.session import ensure_checkpoint_dir
 
 #: A pair with a similarity of 0.75 shares no band with a probability of 4 in a million.
