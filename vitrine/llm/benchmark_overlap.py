@@ -13,11 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.blocks import spread
 from vitrine.llm.suffix_arrays import suffix_array
 from vitrine.llm.text_arrays import U64, byte_hash, byte_set, lower_table, row_chunks, text_bytes, word_bounds
+from vitrine.session import ensure_checkpoint_dir
 
 #: Bytes of benchmark text that a task gets at once; a larger benchmark is matched part by part.
 PART_BYTES = 32 << 20
@@ -58,6 +61,22 @@ class Windows:
         inside = np.arange(window) < self.length[:, None]
         self.codes = np.where(inside, np.append(codes, 0)[np.minimum(start[:, None] + np.arange(window), len(codes))], 0)
         self.items, self.window, self.shortest = items, window, int(self.length.min(initial=window))
+        # Windows in the order of what they begin with: a pair of words, or the word that is all of one.
+        begin = len(self.pairs) + self.codes[:, 0]
+        long = self.length > 1
+        begin[long] = np.searchsorted(self.pairs, self.codes[long, 0] * (len(self.known) + 1) + self.codes[long, 1])
+        by = np.argsort(begin, kind="stable")
+        self.codes, self.item, self.length = self.codes[by], self.item[by], self.length[by]
+        self.begin = np.searchsorted(begin[by], np.arange(len(self.pairs) + len(self.known) + 2))
+
+    def _possible(self, text: np.ndarray) -> np.ndarray:
+        """The windows whose beginning occurs in ``text``, so the rest of the benchmark costs no search."""
+        pair = np.unique(text[:-1] * (len(self.known) + 1) + text[1:])
+        at = np.searchsorted(self.pairs, pair)
+        inside = at < len(self.pairs)
+        at = at[inside][self.pairs[at[inside]] == pair[inside]]
+        begin = np.concatenate((at, len(self.pairs) + np.unique(text[text > 0])))
+        return spread(self.begin[begin], self.begin[begin + 1] - self.begin[begin])
 
     def _codes(self, words: np.ndarray) -> np.ndarray:
         codes = np.zeros(len(words), np.int64)
@@ -89,36 +108,38 @@ class Windows:
         text = codes[np.minimum(place, len(codes) - 1)]
         text[np.cumsum(size + 1) - 1] = 0
         order = suffix_array(text, self.window)
-        low, high = self._search(text, order, False), self._search(text, order, True)
+        asked = self._possible(text)
+        low, high = self._search(asked, text, order, False), self._search(asked, text, order, True)
         found = high - low
-        number = np.repeat(np.arange(len(found)), found)
+        number = np.repeat(asked, found)
         at = np.repeat(low, found) + np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found)
         return number, place[order[at]]
 
-    def _search(self, text: np.ndarray, order: np.ndarray, behind: bool) -> np.ndarray:
-        """For each window the first suffix that isn't before it, or that is behind all that begin with it."""
+    def _search(self, asked: np.ndarray, text: np.ndarray, order: np.ndarray, behind: bool) -> np.ndarray:
+        """For each window ``asked`` the first suffix that isn't before it, or that is behind all that begin with it."""
         padded = np.append(text, np.zeros(self.window, text.dtype))
-        low, high = np.zeros(len(self.codes), np.int64), np.full(len(self.codes), len(order))
-        inside = np.arange(self.window) < self.length[:, None]
-        row = np.arange(len(self.codes))
+        codes, row = self.codes[asked], np.arange(len(asked))
+        inside = np.arange(self.window) < self.length[asked, None]
+        low, high = np.zeros(len(asked), np.int64), np.full(len(asked), len(order))
         while (open_ := low < high).any():
             middle = (low + high) // 2
             suffix = padded[order[np.minimum(middle, len(order) - 1)][:, None] + np.arange(self.window)]
-            differs = (suffix != self.codes) & inside
+            differs = (suffix != codes) & inside
             at = differs.argmax(axis=1)
-            right = np.where(differs[row, at], suffix[row, at] < self.codes[row, at], behind) & open_
+            right = np.where(differs[row, at], suffix[row, at] < codes[row, at], behind) & open_
             low, high = np.where(right, middle + 1, low), np.where(open_ & ~right, middle, high)
         return low
 
 
-def _parts(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator:
-    """The benchmark in broadcast parts of about ``part_bytes``."""
+def _count_parts(benchmark: DataFrame, part_bytes: int) -> int:
+    return max(1, -(-(benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
+
+
+def _part(benchmark: DataFrame, window: int, k: int, parts: int) -> Broadcast[Windows]:
+    """One of the ``parts`` of the benchmark, of bounded size, for all tasks."""
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text")).where("text IS NOT NULL")
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-total // part_bytes))
-    for k in range(parts):
-        part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).orderBy("item_id", "text").toPandas()
-        yield rows.sparkSession.sparkContext.broadcast(Windows([x or "" for x in part["item_id"]], part["text"].tolist(), window))
+    part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).orderBy("item_id", "text").toPandas()
+    return rows.sparkSession.sparkContext.broadcast(Windows([x or "" for x in part["item_id"]], part["text"].tolist(), window))
 
 
 def _documents(batch: pa.RecordBatch, windows: Windows) -> Iterator[tuple]:
@@ -154,9 +175,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, p
     id. Rows that repeat are reported each. Other columns are ignored.
     """
     carried = docs.select(F.col("doc_id").cast("long"), "text", F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<string>").alias("items"))
-    parts = list(_parts(benchmark, window, part_bytes))
-    for k, part in enumerate(parts):
-        last = k == len(parts) - 1
+    ensure_checkpoint_dir(docs.sparkSession)
+    parts = _count_parts(benchmark, part_bytes)
+    for k in range(parts):
+        part, last = _part(benchmark, window, k, parts), k == parts - 1
 
         def match(batches: Iterator[pa.RecordBatch], part=part, last=last) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -172,6 +194,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, p
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "hit", "items"])
 
         carried = carried.mapInArrow(match, REPORT if last else _CARRIED)
+        if not last:  # so that one part at a time is held
+            carried = carried.checkpoint()
+            part.unpersist()
     return carried
 
 
@@ -198,11 +223,17 @@ def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int =
 
     Words and windows are those of :func:`benchmark_overlap`; documents without words stay.
     """
-    for part in _parts(benchmark, window, part_bytes):
+    ensure_checkpoint_dir(docs.sparkSession)
+    parts = _count_parts(benchmark, part_bytes)
+    for k in range(parts):
+        part = _part(benchmark, window, k, parts)
 
         def keep(batches: Iterator[pa.RecordBatch], part=part) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array([not hit.any() for hit, _ in _documents(batch, part.value)], pa.bool_()))
 
         docs = docs.mapInArrow(keep, docs.schema)
+        if k < parts - 1:
+            docs = docs.checkpoint()
+            part.unpersist()
     return docs
