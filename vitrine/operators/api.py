@@ -50,73 +50,66 @@ def request_windows(pages: DataFrame) -> DataFrame:
 def _nodes(pages: DataFrame) -> DataFrame:
     """One page per (window, token): among re-recordings the earliest fetch, then
     the smallest response id. The first page has a NULL token."""
+    next_token = F.from_json("body", "meta struct<next_token string>").meta.next_token
     best = pages.groupBy("request_id", "page_token").agg(
-        F.min(F.struct("fetched_at", "response_id")).alias("w")
+        F.min(F.struct("fetched_at", "response_id", next_token.alias("next_token"))).alias("w")
     )
-    parsed = pages.select(
-        "response_id", "query", "body",
-        F.from_json("body", PAGE_SCHEMA).alias("p"),
-        F.try_parse_json("body").alias("v"),
-    )
-    return best.select("request_id", "page_token", F.col("w.fetched_at").alias("fetched_at"),
-                       F.col("w.response_id").alias("response_id")).join(parsed, "response_id").select(
-        "request_id", "page_token", "response_id", "fetched_at", "query", "body",
+    return best.select("request_id", "page_token", "w.response_id", "w.next_token")
+
+
+def _successors(nodes: DataFrame) -> DataFrame:
+    """Each page's next page, if there is one: that of the same window whose token is its next_token."""
+    targets = nodes.select("request_id", F.col("page_token").alias("next_token"), F.col("response_id").alias("succ"))
+    return nodes.join(targets, ["request_id", "next_token"]).select("response_id", "succ")
+
+
+def _with_content(walked: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add the visited pages' recordings and what their bodies hold."""
+    recorded = pages.select("response_id", "fetched_at", "query", "body")
+    data = F.schema_of_variant(F.variant_get("v", "$.data", "variant"))
+    return walked.join(recorded, "response_id").withColumns({
+        "p": F.from_json("body", PAGE_SCHEMA), "v": F.try_parse_json("body"),
+    }).select(
+        "request_id", "page_seq", "response_id", "fetched_at", "query", "body",
         F.col("p.meta.next_token").alias("next_token"),
-        (F.schema_of_variant("v").startswith("OBJECT")
-         & F.coalesce(F.schema_of_variant(F.variant_get("v", "$.data", "variant")).startswith("ARRAY"), F.lit(False))
-         ).alias("has_data"),
+        (F.schema_of_variant("v").startswith("OBJECT") & F.coalesce(data.startswith("ARRAY"), F.lit(False))).alias("has_data"),
         F.coalesce(F.size("p.data"), F.lit(0)).cast("bigint").alias("posts"),
         F.col("p.data").alias("data"),
         F.col("p.includes.users").alias("users"),
+        "succ",
     )
 
 
-def _successors(nodes: DataFrame) -> DataFrame:
-    """Each page's next page: the page of the same window whose token is its next_token."""
-    targets = nodes.where(F.col("page_token").isNotNull()).select(
-        "request_id", F.col("page_token").alias("next_token"), F.col("response_id").alias("succ")
-    )
-    return nodes.select("request_id", "response_id", "next_token").join(
-        targets, ["request_id", "next_token"], "left"
-    ).select("response_id", "succ")
-
-
 def walk(pages: DataFrame) -> DataFrame:
     """Pages visited by each window's cursor walk, with ``page_seq`` from 1.
 
     The walk starts at the NULL-token page and stops at a page without next token,
     at a token with no page, or at a token already used (a revisited page).
-    Returns the visited nodes with their parsed body and successor.
+    Returns the visited nodes with their parsed body and successor. Only ids and tokens
+    take part in the walk; bodies are joined to the pages that it reached.
     """
-    spark = pages.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(pages.sparkSession)
     nodes = _nodes(pages).checkpoint(eager=True)
     succ = _successors(nodes).checkpoint(eager=True)
     jump = succ.select("response_id", F.col("succ").alias("ahead"))
-    reached = nodes.where(F.col("page_token").isNull()).select("response_id", F.lit(0).cast("bigint").alias("d"))
+    reached = nodes.where(F.col("page_token").isNull()).select("request_id", "response_id", F.lit(0).cast("bigint").alias("d"))
     count = reached.count()
     step = 1
     while True:
-        further = reached.join(jump, "response_id").where(F.col("ahead").isNotNull()).select(
-            F.col("ahead").alias("response_id"), (F.col("d") + F.lit(step)).alias("d")
+        further = reached.join(jump, "response_id").select(
+            "request_id", F.col("ahead").alias("response_id"), (F.col("d") + F.lit(step)).alias("d")
         )
-        grown = reached.unionByName(further).groupBy("response_id").agg(F.min("d").alias("d")).checkpoint(eager=True)
-        new_count = grown.count()
-        reached = grown
+        reached = reached.unionByName(further).groupBy("request_id", "response_id").agg(F.min("d").alias("d")).checkpoint(eager=True)
+        new_count = reached.count()
         if new_count == count:
             break
         count = new_count
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = (
-            a.join(b, F.col("a.ahead") == F.col("b.response_id"), "left")
-            .select(F.col("a.response_id").alias("response_id"), F.col("b.ahead").alias("ahead"))
-            .checkpoint(eager=True)
-        )
+        beyond = jump.select(F.col("response_id").alias("ahead"), F.col("ahead").alias("beyond"))
+        jump = jump.join(beyond, "ahead").select("response_id", F.col("beyond").alias("ahead")).checkpoint(eager=True)
         step *= 2
-    return nodes.join(reached, "response_id").join(succ, "response_id").select(
-        "request_id", (F.col("d") + 1).cast("int").alias("page_seq"), "response_id", "fetched_at",
-        "query", "body", "next_token", "has_data", "posts", "data", "users", "succ",
-    )
+    walked = reached.join(succ, "response_id", "left").select(
+        "request_id", (F.col("d") + 1).cast("int").alias("page_seq"), "response_id", "succ")
+    return _with_content(walked, pages)
 
 
 def replay(visited: DataFrame) -> DataFrame:
