@@ -134,11 +134,11 @@ def _union_columns():
     return cols
 
 
-def silver_rows_all(accepted: DataFrame) -> DataFrame:
+def silver_rows_all(accepted: DataFrame, *kept: str) -> DataFrame:
     """All four product tables in one pass over the accepted listings.
 
     Each row carries its ``table_name`` and the union of the parsed columns; a column
-    a table lacks is NULL. Writing this one DataFrame partitioned by table, site and
+    a table lacks is NULL. Columns named in ``kept`` stay beside them. Writing this one DataFrame partitioned by table, site and
     day fills the whole silver zone with a single scan of the input and no shuffle.
     """
     category, title = F.col("category"), F.col("title")
@@ -156,7 +156,7 @@ def silver_rows_all(accepted: DataFrame) -> DataFrame:
         table_name.alias("table_name"), "site", "data_collect",
         F.when(category == MEMORY.slug, title).alias("memory_name"),
         *parsed,
-        F.col("price").alias("value"), F.col("link").alias("uri"), "category",
+        F.col("price").alias("value"), F.col("link").alias("uri"), "category", *kept,
     )
 
 

@@ -133,6 +133,25 @@ def load_dimensions(spark: SparkSession, database: str, silver_root: str) -> Non
     catalog.append_by_name(brands.where("is_new"), f"{db}.tb_dim_mark")
 
 
+def keyed_facts(products: DataFrame, brands: DataFrame) -> DataFrame:
+    """Silver rows with their ``fact_table``, its foreign keys and ``datacolect``.
+
+    ``position`` numbers the rows of each ``target``, from 0: the fact table, or '' for rows
+    whose brand isn't known. A brand name listed several times stands for its smallest key.
+    """
+    by_name = {t.silver_name: t for t in silver.PRODUCT_TABLES}
+    table_of = lambda value: F.coalesce(*[F.when(F.col("table_name") == name, F.lit(value(t))) for name, t in by_name.items()])
+    brands = brands.groupBy("name_mark").agg(F.min("id_mark").alias("id_mark_fk"))
+    rows = products.join(brands, "name_mark", "left").withColumns({
+        "fact_table": table_of(lambda t: t.fact_table),
+        "datacolect": F.date_format("data_collect", "yyyy-MM-dd"),
+        "id_category_fk": table_of(lambda t: t.category_key).cast("bigint"),
+        "id_site_fk": site_key_from_link(F.col("uri")),
+    })
+    target = F.when(F.col("id_mark_fk").isNotNull(), F.col("fact_table")).otherwise("")
+    return keys.numbered_by_group(rows.withColumn("target", target), "target", "position")
+
+
 def load_facts(spark: SparkSession, database: str, silver_root: str, days: list[dt.date] | None = None) -> DataFrame:
     """Key the silver rows of ``days``, or of all, and add them to the four fact tables.
 
@@ -144,20 +163,10 @@ def load_facts(spark: SparkSession, database: str, silver_root: str, days: list[
     products = spark.read.parquet(f"{silver_root}/products")
     if days is None:
         days = [x[0] for x in products.select("data_collect").distinct().collect()]
-    by_name = {t.silver_name: t for t in silver.PRODUCT_TABLES}
-    table_of = lambda value: F.coalesce(*[F.when(F.col("table_name") == name, F.lit(value(t))) for name, t in by_name.items()])
-    brands = spark.table(f"{database}.tb_dim_mark").groupBy("name_mark").agg(F.min("id_mark").alias("id_mark_fk"))
     dated = F.col("data_collect").isin([x for x in days if x is not None])
     wanted = dated | F.col("data_collect").isNull() if None in days else dated
-    rows = products.where(wanted & F.col("table_name").isNotNull()).join(brands, "name_mark", "left")
-    rows = rows.withColumns({
-        "fact_table": table_of(lambda t: t.fact_table),
-        "datacolect": F.date_format("data_collect", "yyyy-MM-dd"),
-        "id_category_fk": table_of(lambda t: t.category_key).cast("bigint"),
-        "id_site_fk": site_key_from_link(F.col("uri")),
-    })
+    keyed = keyed_facts(products.where(wanted & F.col("table_name").isNotNull()), spark.table(f"{database}.tb_dim_mark"))
     known = F.col("id_mark_fk").isNotNull()
-    keyed = keys.numbered_by_group(rows.withColumn("target", F.when(known, F.col("fact_table")).otherwise("")), "target", "position")
 
     texts = [d and f"{d:%Y-%m-%d}" for d in days]
     marked = spark.createDataFrame([(x,) for x in texts], "datacolect string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import cards, clean, daily_loads, gold, keys, lake, product_dimension, silver, zones
+from vitrine.operators import cards, clean, daily_loads, gold, keys, lake, late_loads, product_dimension, silver, zones
 from vitrine.plans import listings
 from vitrine.sources import catalog, raw_json
 from vitrine.sources.tables import read_table, table_path
@@ -46,10 +46,9 @@ def _warehouse(spark: SparkSession, run: str, existing_brands: DataFrame) -> str
     return db
 
 
-def _load(spark: SparkSession, raw: DataFrame, brands: DataFrame, run: str) -> DataFrame:
+def _load(spark: SparkSession, raw: DataFrame, db: str, run: str) -> DataFrame:
     silver_root = f"{run}/silverzone"
     zones.build_silver_zone(raw, silver_root)
-    db = _warehouse(spark, run, brands)
     zones.load_dimensions(spark, db, silver_root)
     return zones.load_facts(spark, db, silver_root)
 
@@ -58,7 +57,16 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Build the silver zone, extend the dimensions, key and append the four facts;
     returns rows loaded and dropped per fact table and day."""
     run = new_run_dir(spark, "star_load")
-    return _load(spark, _raw(spark, root), read_table(spark, root, "brand_marks"), run)
+    return _load(spark, _raw(spark, root), _warehouse(spark, run, read_table(spark, root, "brand_marks")), run)
+
+
+def load_late_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Load the listings that landed on their collection day, then bring in those that landed
+    later; returns what the latter changed per fact table and day."""
+    run, raw = new_run_dir(spark, "late_loads"), _raw(spark, root)
+    db = _warehouse(spark, run, read_table(spark, root, "brand_marks"))
+    _load(spark, raw.where(~late_loads.landed_late()), db, run)
+    return late_loads.load_late_listings(db, raw)
 
 
 def run_daily_loads(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +85,7 @@ def pages_to_facts(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "pages_to_facts")
     landing = f"{run}/rawzone"
     raw_json.land_listings(cards.raw_listings_from_pages(read_table(spark, root, "listing_pages")), landing)
-    return _load(spark, raw_json.read_landed(spark, landing), read_table(spark, root, "brand_marks"), run)
+    return _load(spark, raw_json.read_landed(spark, landing), _warehouse(spark, run, read_table(spark, root, "brand_marks")), run)
 
 
 def create_star_schema(spark: SparkSession, root: str) -> DataFrame:
