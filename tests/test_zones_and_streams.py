@@ -4,6 +4,7 @@ import itertools
 import os
 import tempfile
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -125,6 +126,14 @@ def test_sensor_stream_restarts_without_loss_or_repeats(spark):
     assert _counts(spark.read.parquet(f"{out}/rejected").select(*rejected.columns).collect()) == _counts(rejected.collect())
 
 
+def test_names_seen_are_looked_up_without_a_python_call_for_each(spark):
+    out, ckpt = tempfile.mkdtemp(prefix="sensor-out-"), tempfile.mkdtemp(prefix="sensor-ckpt-")
+    source, options = stream_source_path(spark, f"{data_dir('odd')}/sensor_readings.parquet")
+    stream_sensors.ingest_sensor_stream(spark, source, options, out, ckpt)
+    state = spark.read.format("state-metadata").load(ckpt)
+    assert [r.operatorName for r in state.select("operatorName").distinct().collect()] == ["dedupe"]
+
+
 def _rounded(df):
     return _counts([tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()])
 

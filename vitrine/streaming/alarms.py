@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators import sensors
-from vitrine.streaming.deliveries import run_on_deliveries, update_days
+from vitrine.streaming.deliveries import new_files, run_on_deliveries, update_days
 from vitrine.streaming.turbines import FAILED_PROBE
 
 #: Readings above this temperature are too hot.
@@ -53,7 +53,7 @@ def _alarms(stretches: DataFrame) -> DataFrame:
 
 
 def _process(batch: DataFrame, batch_id: int, out: str, limit: float) -> None:
-    readings = sensors.typed(sensors.validate(batch.where("is_first").drop("is_first")))
+    readings = sensors.typed(sensors.validate(new_files(batch)))
     own = _temperatures(readings).withColumn("day", F.to_date("reading_ts"))
     update_days(own, batch_id, f"{out}/temperatures", f"{out}/stretches", partial(_stretches, limit=limit))
 

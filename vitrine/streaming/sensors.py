@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import sensors
-from vitrine.streaming.deliveries import run_on_deliveries
+from vitrine.streaming.deliveries import earliest, run_on_deliveries
 
 
 def _process(batch: DataFrame, batch_id: int, out: str) -> None:
     batch = batch.checkpoint()
-    checked = sensors.validate(batch.where("is_first").drop("is_first")).checkpoint()
-    accepted = checked.where(F.col("reason").isNull()).select("file_name", *sensors.TEXT_FIELDS)
-    rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "arrived_at", "reason", "body")
-    repeated = batch.where("NOT is_first").select("file_name", "arrived_at", F.lit("duplicate").alias("reason"), "body")
+    checked = sensors.validate(earliest(batch)).checkpoint()
+    accepted = checked.where(F.col("is_new") & F.col("reason").isNull()).select("file_name", *sensors.TEXT_FIELDS)
+    reason = F.when(F.col("is_new"), F.col("reason")).otherwise("duplicate")
+    rejected = checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("file_name", "arrived_at", "reason", "body")
+    several = batch.where("NOT is_new").join(checked.where("copies > 1").select("file_name"), "file_name", "left_semi")
+    repeated = sensors.redeliveries(several).withColumn("reason", F.lit("duplicate"))
     for df, name in ((accepted, "sensors"), (rejected.unionByName(repeated), "rejected")):
         df.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import sensors
-from vitrine.streaming.deliveries import run_on_deliveries, update_days
+from vitrine.streaming.deliveries import new_files, run_on_deliveries, update_days
 
 MEASURES = ("powerfactor", "hydraulic_pressure", "temperature")
 
@@ -41,7 +41,7 @@ def _with_day(rows: DataFrame) -> DataFrame:
 
 
 def _process(batch: DataFrame, batch_id: int, out: str) -> None:
-    readings = sensors.typed(sensors.validate(batch.where("is_first").drop("is_first")))
+    readings = sensors.typed(sensors.validate(new_files(batch)))
     own = _with_day(_partial_sums(readings))
     update_days(own, batch_id, f"{out}/sums", f"{out}/summary", lambda sums: _with_day(_summed_up(sums)))
 
