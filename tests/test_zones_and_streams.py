@@ -134,6 +134,18 @@ def test_names_seen_are_looked_up_without_a_python_call_for_each(spark):
     assert [r.operatorName for r in state.select("operatorName").distinct().collect()] == ["dedupe"]
 
 
+def _files_by_day(folder):
+    return [len(list(day.glob("*.parquet"))) for day in Path(folder).glob("**/day=*")]
+
+
+def test_a_batch_writes_one_file_for_each_day(spark):
+    source, options = stream_source_path(spark, f"{data_dir('sf0.01')}/sensor_readings.parquet")
+    out, ckpt = tempfile.mkdtemp(prefix="sensor-out-"), tempfile.mkdtemp(prefix="sensor-ckpt-")
+    turbines.summarize_turbines(spark, source, options, out, ckpt)
+    files = _files_by_day(f"{out}/summary")
+    assert len(files) > 80 and set(files) == {1}
+
+
 def _rounded(df):
     return _counts([tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()])
 
