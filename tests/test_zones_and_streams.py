@@ -146,6 +146,14 @@ def test_a_batch_writes_one_file_for_each_day(spark):
     assert len(files) > 80 and set(files) == {1}
 
 
+def test_readings_are_filed_by_several_tasks(spark):
+    source, options = stream_source_path(spark, f"{data_dir('sf0.01')}/sensor_readings.parquet")
+    out, ckpt = tempfile.mkdtemp(prefix="sensor-out-"), tempfile.mkdtemp(prefix="sensor-ckpt-")
+    alarms.watch_temperatures(spark, source, options, out, ckpt)
+    tasks = {f.name.split("-")[1] for f in Path(f"{out}/temperatures").glob("**/*.parquet")}
+    assert len(tasks) > 1 and set(_files_by_day(f"{out}/temperatures")) == {1}
+
+
 def _rounded(df):
     return _counts([tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()])
 
