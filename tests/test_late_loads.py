@@ -1,12 +1,13 @@
 """Late listings: the warehouse ends up as if all had landed in time."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vitrine.operators import late_loads, silver
+from vitrine.operators import late_loads, silver, zones
 from vitrine.plans import warehouse
 from vitrine.sources import catalog
 from vitrine.sources.tables import read_table
@@ -56,3 +57,12 @@ def test_late_rows_complete_each_day(spark, monkeypatch, cut_off):
     again = late_loads.load_late_listings(db, raw).collect()
     assert facts(spark, db) == after and sum(r.rows_added for r in again) == 0
     assert sorted((r.fact_table, r.datacolect, r.rows_dropped) for r in again) == sorted((r.fact_table, r.datacolect, r.rows_dropped) for r in report)
+
+
+def test_late_rows_of_a_day_are_appended_as_one_file(spark):
+    # Made-up listings, all late for one day.
+    rows = [("rawzone/kabum/kabum_2026-06-01/data.json", "memoria-ram", f"Memória Kingston {i}GB", "100.00", "https://www.kabum.example/p/1", dt.datetime(2026, 6, 9)) for i in range(40)]
+    db = warehouse._warehouse(spark, tempfile.mkdtemp(prefix="late-"), spark.createDataFrame([(1, "KINGSTON")], "id_mark bigint, name_mark string"))
+    late_loads.load_late_listings(db, spark.createDataFrame(rows, zones.RAW_LISTING_SCHEMA).repartition(4)).collect()
+    stored = spark.table(f"{db}.tb_fact_memory").select(F.input_file_name()).collect()
+    assert len(stored) == 40 and len(set(stored)) == 1

@@ -61,7 +61,7 @@ def load_late_listings(database: str, raw: DataFrame) -> DataFrame:
         count = lambda rows, name: rows.groupBy("datacolect").agg(F.count("*").alias(name))
         before = count(spark.table(target), "rows_before").join(count(missing, "rows_added"), "datacolect", "full")
         counts.append(before.withColumn("fact_table", F.lit(table.fact_table)).checkpoint())
-        catalog.append_by_name(missing, target)
+        catalog.append_by_name(missing.hint("rebalance", "datacolect"), target)
     days = late.groupBy("fact_table", "datacolect").agg(F.count_if(F.col("id_fact").isNull()).alias("rows_dropped"))
     report = days.join(reduce(DataFrame.unionByName, counts), ["fact_table", "datacolect"], "left").fillna(0)
     return report.select("fact_table", F.to_date("datacolect").alias("datacolect"), "rows_before", "rows_added", "rows_dropped")
