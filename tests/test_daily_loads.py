@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,13 @@ def test_loaded_days_add_up_to_the_silver_zone(spark, sf001):
     assert {r.action for r in rows} == {"load", "alert"} and len(rows) == len({r.data_collect for r in rows}) >= len(per_day)
     for r in rows:
         assert sum(r[3:]) == (per_day.get(r.data_collect, 0) if r.action == "load" else 0)
+
+
+def test_titles_are_read_once_for_products_and_brands(spark):
+    # A made-up name that differs each time it is read.
+    name = F.udf(lambda _: f"Processador {uuid.uuid4().hex}").asNondeterministic()
+    raw = spark.createDataFrame([listing(1, "", "processadores")] * 3, zones.RAW_LISTING_SCHEMA).withColumn("name", name("name"))
+    out = tempfile.mkdtemp(prefix="silver-")
+    zones.build_silver_zone(raw, out)
+    stored = {r.name_mark for r in spark.read.parquet(f"{out}/products").where("table_name IS NOT NULL").collect()}
+    assert len(stored) == 3 and stored == {r.member for r in zones.read_dimension(spark, out, "dim_marca").collect()}

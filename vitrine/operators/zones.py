@@ -60,11 +60,20 @@ def read_dimension(spark: SparkSession, silver_root: str, name: str) -> DataFram
     return rows.parquet(f"{silver_root}/dimensions").where(F.col("table_name") == name).select("site", "data_collect", "member")
 
 
+def _stored_products(site_days: DataFrame, silver_root: str) -> DataFrame:
+    """Table and brand of the stored products of ``site_days``; files of other days aren't read."""
+    stored = site_days.sparkSession.read.schema("table_name string, name_mark string, site string, data_collect date").parquet(f"{silver_root}/products")
+    days = [x[0] for x in site_days.select("data_collect").distinct().collect()]  # calendar days
+    of_days = F.col("data_collect").isNull() | F.col("data_collect").isin([x for x in days if x is not None])
+    same = stored["site"].eqNullSafe(site_days["site"]) & stored["data_collect"].eqNullSafe(site_days["data_collect"])
+    return stored.where(of_days & F.col("table_name").isNotNull()).join(site_days, same, "left_semi")
+
+
 def build_silver_zone(raw: DataFrame, silver_root: str) -> DataFrame:
     """Write the silver zone for every site-day in ``raw``; returns the manifest.
 
-    Dimensions and counts come from two aggregates of this run's input; nothing written by
-    earlier runs is read. The manifest, written last, lists all seven tables of every
+    Titles are parsed once: brands and counts come from the products of these site-days as
+    they were just written. The manifest, written last, lists all seven tables of every
     site-day, with 0 for a table that received no row.
     """
     ensure_checkpoint_dir(raw.sparkSession)
@@ -72,7 +81,6 @@ def build_silver_zone(raw: DataFrame, silver_root: str) -> DataFrame:
     tagged = clean.tag_listings(raw).where(F.col("site").isNotNull() & F.col("day_text").isNotNull())
     products = silver.silver_rows_all(tagged.where(clean.is_product_category(F.col("category"))))
     categories = tagged.select(*site_day, F.col("category").alias("member")).distinct().checkpoint()
-    brands = products.groupBy(*site_day, "table_name", F.col("name_mark").alias("member")).agg(F.count("*").alias("n")).checkpoint()
     days = categories.select(*site_day).distinct()
 
     day = F.coalesce(F.regexp_extract("source_path", r"(\d{4}-\d{2}-\d{2})", 1), F.lit(""))
@@ -80,6 +88,7 @@ def build_silver_zone(raw: DataFrame, silver_root: str) -> DataFrame:
         clean.quarantine_raw_listings(raw).withColumn("day", day), allowMissingColumns=True)
     _overwrite(marked, f"{silver_root}/_quarantine", "day")
     _overwrite(products.unionByName(days, allowMissingColumns=True), f"{silver_root}/products", *site_day)
+    brands = _stored_products(days, silver_root).groupBy(*site_day, "table_name", F.col("name_mark").alias("member")).agg(F.count("*").alias("n")).checkpoint()
 
     sites = F.inline(F.array(*[F.struct(F.lit(s).alias("member"), F.lit(k).cast("bigint").alias("id")) for s, k in SITE_KEYS.items()]))
     dimensions = (
