@@ -6,6 +6,7 @@ import json
 import re
 
 from tests.conftest import data_dir
+from vitrine.operators import sensors
 from vitrine.plans import connectors
 
 KEYS = ("idtemp", "powerfactor", "temperature", "timestamp")
@@ -94,3 +95,19 @@ def test_catalog_json_round_trip(spark):
         src = rows[(r.file_name, r.line_no)].asDict()
         expected = {k: v for k, v in src.items() if k not in ("file_name", "line_no") and v is not None}
         assert json.loads(r.json) == expected
+
+
+def test_odd_bodies_are_told_apart_and_each_is_parsed_once(spark):
+    complete = '{"idtemp": "T1", "powerfactor": 1.50, "temperature": %s, "timestamp": null, "hydraulicressure": "2.0", "other": {"idtemp": 7}}'
+    bodies = {  # made-up files
+        complete % "3e1": (None, "T1", "1.50", "2.0", "3e1", None),
+        complete % '"3.10"': (None, "T1", "1.50", "2.0", "3.10", None),
+        complete.replace("idtemp", r"\u0069dtemp") % "true": (None, "T1", "1.50", "2.0", "true", None),
+        None: ("not_json", *[None] * 5), " \n": ("empty", *[None] * 5), "[1]": ("not_object", *[None] * 5), "null": ("not_object", *[None] * 5),
+        "{}": ("missing_key", *[None] * 5), '{"idtemp": 1.0} 2': ("not_json", "1.0", *[None] * 4), '{"idtemp": "a"},"x":1': ("not_json", "a", *[None] * 4),
+        '{"idtemp": "a", "idtemp": "b"}': ("not_json", "a", *[None] * 4),
+    }
+    checked = sensors.validate(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    assert {r.body: tuple(r[1:]) for r in checked.select("body", "reason", *sensors.TEXT_FIELDS).collect()} == bodies
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == plan.count("from_json(") == 1

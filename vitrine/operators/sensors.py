@@ -48,8 +48,9 @@ def _value_text(body: Column, key: str) -> Column:
     value = F.col("fields")[key]
     is_number = F.schema_of_variant(F.try_variant_get("parsed", f"$.v.{key}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     written = F.regexp_extract_all(body, F.lit('"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'), F.lit(1))
-    same = F.filter(written, lambda x: x.try_cast("double") == value.try_cast("double"))
-    return F.when(is_number, F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
+    # Within the filter, the type is looked up only where a number stands behind the key.
+    same = F.filter(written, lambda x: is_number & (x.try_cast("double") == value.try_cast("double")))
+    return F.coalesce(F.get(same, F.lit(0)), value)
 
 
 def validate(deliveries: DataFrame) -> DataFrame:
@@ -58,21 +59,19 @@ def validate(deliveries: DataFrame) -> DataFrame:
     body = F.col("body")
     # Within another object, text behind the body's first value is an error or adds a key.
     wrapped = F.concat(F.lit('{"v":'), body, F.lit(',"end":1}'))
-    parsed = F.try_parse_json(wrapped)
-    kind = F.when(F.map_keys(F.from_json(wrapped, "map<string,string>")) == F.array(F.lit("v"), F.lit("end")),
-                  F.schema_of_variant(F.try_variant_get(parsed, "$.v", "variant")))
-    fields = F.from_json(body, "map<string,string>")
+    is_one_value = F.json_object_keys(wrapped).eqNullSafe(F.array(F.lit("v"), F.lit("end")))
     has = lambda k: F.coalesce(F.map_contains_key(F.col("fields"), F.lit(k)), F.lit(False))
     complete = F.lit(True)
     for key in REQUIRED_KEYS:
         complete = complete & has(key)
     complete = complete & (has(PRESSURE_KEYS[0]) | has(PRESSURE_KEYS[1]))
     # A filter on the reason doesn't pass an inline, so each body is parsed once.
-    staged = deliveries.select("*", F.inline(F.array(F.struct(parsed.alias("parsed"), kind.alias("kind"), fields.alias("fields")))))
+    staged = deliveries.select("*", F.inline(F.array(F.struct(
+        F.try_parse_json(wrapped).alias("parsed"), F.from_json(body, "map<string,string>").alias("fields")))))
     reason = (
-        F.when(F.regexp_replace(body, r"(?U)\s", "") == "", F.lit("empty"))
-        .when(F.col("kind").isNull(), F.lit("not_json"))
-        .when(~F.col("kind").startswith("OBJECT"), F.lit("not_object"))
+        F.when(~body.rlike(r"(?U)\S"), F.lit("empty"))
+        .when(F.col("parsed").isNull() | ~is_one_value, F.lit("not_json"))
+        .when(F.col("fields").isNull(), F.lit("not_object"))
         .when(~complete, F.lit("missing_key"))
     )
     pressure = F.when(has(PRESSURE_KEYS[0]), _value_text(body, PRESSURE_KEYS[0])).otherwise(
