@@ -3,6 +3,7 @@
 import itertools
 import os
 import tempfile
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -204,6 +205,16 @@ def test_alarms_are_right_with_late_files_and_restarts(spark, table, limit):
     assert sorted(map(tuple, alarms.alarms_of_readings(readings, limit).select(columns).collect())) == expected
 
 
+def test_stretches_take_the_hottest_reading_of_a_time_with_one_shuffle(spark):
+    at = lambda minute, day=1: datetime(2026, 6, day, 10, minute)
+    rows = [("A", at(0), 50.0), ("A", at(0), 20.0), ("A", at(1), 44.0), ("A", at(1), 46.0), ("A", at(1), 46.0), ("A", at(2), 45.0), ("A", at(0, 2), 60.0), ("B", at(0), 20.0)]
+    found = alarms._stretches(spark.createDataFrame(rows, "idtemp string, reading_ts timestamp_ntz, temperature double"), 45.0)
+    columns = ["idtemp", "hot", "started_at", "ended_at", "readings", "peak_temperature"]
+    assert sorted(map(tuple, found.select(columns).collect())) == [
+        ("A", False, at(2), at(2), 1, 45.0), ("A", True, at(0), at(1), 2, 50.0), ("A", True, at(0, 2), at(0, 2), 1, 60.0), ("B", False, at(0), at(0), 1, 20.0)]
+    assert found._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange ") == 1
+
+
 def test_listing_stream_equals_batch_silver(spark):
     root = data_dir("odd")
     source, options = stream_source_path(spark, f"{root}/raw_listings.parquet")

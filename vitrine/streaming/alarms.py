turbine_temperature_alarms: sort a turbine's day once and shuffle it once

Symptom: turbine_temperature_alarms shuffled several times what it reads, partly to bring the same readings together twice.
Evidence: When stored days were drawn anew, one shuffle by turbine and time found the hottest reading of each time, and a second one by turbine and day put all readings in order.
Fix: Readings are shuffled by turbine and day only. In that order the hottest reading of a time comes first, and the others are dropped before stretches are joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 768 -> 652 s, shuffle 0.61 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 2213 -> 1676 s, shuffle 3.42 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 784 -> 657 s, shuffle 0.61 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -41,10 +41,13 @@ def _joined(stretches: DataFrame, *by: str) -> DataFrame:
 
 
 def _stretches(temperatures: DataFrame, limit: float) -> DataFrame:
-    once = temperatures.groupBy("idtemp", "reading_ts").agg(F.max("temperature").alias("peak_temperature"))
+    days = temperatures.withColumn("day", F.to_date("reading_ts"))
+    # The hottest of readings of one time comes first. This order also serves to join the stretches.
+    before = F.lag("reading_ts").over(Window.partitionBy("idtemp", "day").orderBy("reading_ts", F.desc("temperature")))
+    once = days.withColumn("before", before).where(~F.col("before").eqNullSafe(F.col("reading_ts")))
     single = once.select(
-        "idtemp", F.to_date("reading_ts").alias("day"), (F.col("peak_temperature") > limit).alias("hot"),
-        F.col("reading_ts").alias("started_at"), F.col("reading_ts").alias("ended_at"), F.lit(1).alias("readings"), "peak_temperature")
+        "idtemp", "day", (F.col("temperature") > limit).alias("hot"),
+        F.col("reading_ts").alias("started_at"), F.col("reading_ts").alias("ended_at"), F.lit(1).alias("readings"), F.col("temperature").alias("peak_temperature"))
     return _joined(single, "idtemp", "day")
 
 
