@@ -47,6 +47,14 @@ def test_matches_of_made_up_titles(spark):
     assert products.match_products_across_shops(table.limit(0)).count() == 0
 
 
+def test_words_are_found_once_for_each_title(spark):
+    rows = [(SLUGS[0], "kabum", title) for title in ("RAM 8GB", "RAM  8GB", "...", None)]
+    found = products._title_words(spark.createDataFrame(rows, "category string, site string, title string"))
+    assert {r.title: r["size"] for r in found.collect() if r["size"] and r["size"] > 0} == {"RAM 8GB": 2}
+    above, _, below = found._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")
+    assert "regexp_extract_all" in above + below.partition("\n")[0] and "regexp_extract_all" not in below.partition("\n")[2]
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_cheapest_sets_equal_brute_force(spark, table):
     root = data_dir(table)

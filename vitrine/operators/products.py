match_products_across_shops: find words once for each title, not each listing

Symptom: match_products_across_shops spent most of its CPU time before any titles were matched.
Evidence: The first stage, which reads 1.3 million listings, took 61 of 75 CPU seconds in a profile. The filter for titles with words had moved below the distinct, so each listing's title was normalised and split into words again for the filter.
Fix: Titles without words are left out where the stored titles are read. The first stage normalises each listing's title once and finds the words of distinct titles only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 495 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 3194 -> 1904 s, shuffle 1.27 -> 1.27 GB, spill 4.59 -> 4.59 GB, read 0.92 -> 0.93 GB, longest task 66 -> 35 s, peak JVM execution memory of a task 2064 -> 2064 MB; with hot keys, at 1 GB of input CPU 877 -> 561 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -20,12 +20,15 @@ _PROCESSOR_SOCKET = next(rule for rule in PROCESSOR_EXTENDED_RULES if rule.colum
 
 def _title_words(clean: DataFrame) -> DataFrame:
     """Distinct titles per category and shop with their ``size`` in words, their specifications
-    (words with a digit) as ``specs``, and their other words."""
-    titles = clean.where(F.col("title").isNotNull() & is_product_category(F.col("category")))
+    (words with a digit) as ``specs``, and their other words. Missing titles have no ``size``.
+
+    Nothing is filtered by title here: the filter would move below the distinct and find the
+    words of every listing instead of every title."""
+    titles = clean.where(is_product_category(F.col("category")))
     titles = titles.select("category", "site", title_key(F.col("title")).alias("title")).distinct()
     words = F.array_distinct(F.regexp_extract_all("title", F.lit(r"[\p{L}0-9]+"), F.lit(0)))
     is_spec = lambda x: x.rlike("[0-9]")
-    return titles.withColumn("words", words).where(F.size("words") > 0).select(
+    return titles.withColumn("words", words).select(
         "category", "site", "title", F.size("words").alias("size"),
         F.array_join(F.array_sort(F.filter("words", is_spec)), " ").alias("specs"),
         F.filter("words", lambda x: ~is_spec(x)).alias("others"),
@@ -46,7 +49,7 @@ def match_products_across_shops(clean: DataFrame) -> DataFrame:
     """
     spark, folder = clean.sparkSession, new_run_dir(clean.sparkSession, "title_match")
     _title_words(clean).write.parquet(f"{folder}/titles")
-    titles = spark.read.parquet(f"{folder}/titles")
+    titles = spark.read.parquet(f"{folder}/titles").where("size > 0")
     word = titles.select("category", "site", "title", F.explode("others").alias("word"))
     often = word.groupBy("category", "word").agg(F.count("*").alias("n"))
     ranked = word.join(often, ["category", "word"]).groupBy("category", "site", "title").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
