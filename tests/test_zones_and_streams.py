@@ -18,6 +18,7 @@ from vitrine.sources.catalog import stream_source_path
 from vitrine.streaming import listings as stream_listings
 from vitrine.streaming import sensors as stream_sensors
 from vitrine.streaming import alarms, turbines
+from vitrine.streaming.deliveries import run_on_deliveries
 
 
 def _counts(rows):
@@ -135,6 +136,15 @@ def test_names_seen_are_looked_up_without_a_python_call_for_each(spark):
     assert [r.operatorName for r in state.select("operatorName").distinct().collect()] == ["dedupe"]
 
 
+def test_the_store_of_names_is_not_counted_and_settings_return(spark):
+    source, options = stream_source_path(spark, f"{data_dir('odd')}/sensor_readings.parquet")
+    key, provider, seen = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "spark.sql.streaming.stateStore.providerClass", []
+    usual = spark.conf.get(provider)
+    run_on_deliveries(spark, source, options, tempfile.mkdtemp(prefix="sensor-ckpt-"), lambda batch, _: seen.append((batch.count(), batch.sparkSession.conf.get(key, None))))
+    assert seen and all(n and value == "false" for n, value in seen)
+    assert (spark.conf.get(key, None), spark.conf.get(provider)) == (None, usual)
+
+
 def _files_by_day(folder):
     return [len(list(day.glob("*.parquet"))) for day in Path(folder).glob("**/day=*")]
 
